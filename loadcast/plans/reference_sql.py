@@ -113,3 +113,94 @@ SELECT ({"[" + ", ".join(f"'{n}'" for n in _FENCED_NAMES) + "]"})[position + 1]
        p25 - 1.5 * (p75 - p25) AS lower, p75 + 3 * (p75 - p25) AS upper
 FROM q
 """
+
+_DAY_TEXT = "regexp_replace(regexp_replace(stat_cycle, '^\\s+|\\s+$', '', 'g'), ' 0:00$', '')"
+
+PARSE_STAT_CYCLE = f"""
+WITH texts AS (
+    SELECT stat_cycle FROM meter_days UNION ALL SELECT stat_cycle FROM meter_days_holdout
+),
+counted AS (SELECT stat_cycle, count(*) AS rows FROM texts GROUP BY stat_cycle)
+SELECT stat_cycle,
+       CASE WHEN regexp_matches({_DAY_TEXT}, '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$')
+            THEN CAST(try_strptime({_DAY_TEXT}, '%Y/%m/%d') AS DATE) END AS day,
+       rows
+FROM counted
+"""
+
+METER_DAY_KEYS = f"""
+SELECT CAST(mp_id AS VARCHAR) || ',' || strftime(day, '%Y-%m-%d') AS meter_day_key, count(*) AS rows
+FROM ({TYPED_METER_DAYS}) GROUP BY 1
+"""
+
+BUSIEST_METERS = """
+WITH per_meter AS (
+    SELECT mp_id, count(*) AS rows, count(DISTINCT stat_cycle) AS days FROM meter_days GROUP BY mp_id
+),
+total AS (SELECT count(*) AS n FROM meter_days)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, mp_id) AS INTEGER) AS rank,
+       mp_id, rows, rows / n AS share, days
+FROM per_meter, total
+QUALIFY rank <= 10
+"""
+
+WEATHER_STATS = f"""
+WITH cells AS (
+    SELECT unnest(['windspeed', 'lapserate', 'airpressure', 'humidity', 'precipitationraninfall']) AS column_name,
+           unnest([windspeed, lapserate, airpressure, humidity, precipitationraninfall]) AS value
+    FROM ({TYPED_METER_DAYS})
+)
+SELECT column_name, count(value) AS non_null, count(*) - count(value) AS nulls,
+       min(value) AS min, max(value) AS max, avg(value) AS mean, stddev_pop(value) AS stddev_pop
+FROM cells GROUP BY column_name
+"""
+
+ALL_ZERO_DAYS = f"""
+SELECT mp_id, day, count(*) AS rows FROM ({TYPED_METER_DAYS}) WHERE {_ALL_ZERO} GROUP BY mp_id, day
+"""
+
+DUPLICATE_ROWS = """
+SELECT struct_extract(g, 'mp_id') AS mp_id, struct_extract(g, 'stat_cycle') AS stat_cycle, copies
+FROM (SELECT r AS g, count(*) AS copies FROM meter_days r GROUP BY r HAVING count(*) > 1)
+"""
+
+CALENDAR_COLUMNS = f"""
+SELECT DISTINCT day,
+       CAST(epoch(day) AS DOUBLE) AS epoch_seconds,
+       strftime(day - INTERVAL 1 MONTH, '%Y/%-m/%-d') AS prev_month,
+       strftime(day + INTERVAL 1 MONTH, '%Y/%-m/%-d') AS next_month,
+       strftime(day - 7, '%Y/%m/%d') AS prev_week,
+       strftime(day + 7, '%Y/%m/%d') AS next_week,
+       strftime(day - 1, '%Y/%m/%d') AS prev_day,
+       strftime(day + 1, '%Y/%m/%d') AS next_day
+FROM ({TYPED_METER_DAYS})
+"""
+
+UNSEEN_CATEGORY_ROWS = f"""
+WITH cells AS (
+    SELECT mp_id, unnest(['area_no', 'holiday', 'electro_type']) AS column_name,
+           unnest([area_no, holiday, electro_type]) AS value
+    FROM ({TYPED_METER_DAYS_HOLDOUT})
+)
+SELECT column_name, value, count(*) AS rows, count(DISTINCT mp_id) AS meters
+FROM cells c
+WHERE value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM feature_levels f WHERE f.source_column = c.column_name AND f.level = c.value)
+GROUP BY column_name, value
+"""
+
+PERSISTENCE_HOURLY_METRICS = f"""
+WITH rc AS ({REPAIRED_CURVES}),
+cells AS (SELECT generate_subscripts(load, 1) - 1 AS h, unnest(load) AS l, unnest(tload) AS t FROM rc)
+SELECT CAST(h AS INTEGER) AS hour, count(*) AS rows, sqrt(avg((t - l) * (t - l))) AS rmse, avg(abs(t - l)) AS mae
+FROM cells GROUP BY h
+"""
+
+METER_FORECASTABILITY = f"""
+WITH rc AS ({REPAIRED_CURVES}),
+cells AS (SELECT mp_id, unnest(load) AS l, unnest(tload) AS t FROM rc),
+rows_per AS (SELECT mp_id, count(*) AS rows FROM rc GROUP BY mp_id),
+per AS (SELECT mp_id, avg(abs(t - l)) AS mae, avg(t) AS mean_load FROM cells GROUP BY mp_id)
+SELECT mp_id, rows, mae, mean_load, CASE WHEN mean_load <> 0 THEN mae / mean_load END AS relative_mae
+FROM per JOIN rows_per USING (mp_id)
+"""
