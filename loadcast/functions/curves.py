@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from loadcast.schema import HOURS
 
 NULL_DOUBLE_SQL = "CAST(NULL AS DOUBLE)"
-NULL_DOUBLE = F.lit(None).cast("double")
 
 
 def double_sql(x: float) -> str:
@@ -26,7 +25,7 @@ def double_sql(x: float) -> str:
 
 def nan_to_null(c: Column) -> Column:
     """NaN is a value in Spark (it sorts above every number); readings treat it as missing."""
-    return F.nanvl(c, NULL_DOUBLE)
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def pack_curve_sql(prefix: str, hours: int = HOURS, clean_nan: bool = True) -> str:
