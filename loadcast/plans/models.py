@@ -27,10 +27,10 @@ from loadcast.plans.prepare import (
     vocabulary_levels,
 )
 from loadcast.schema import HOURS
-from loadcast.session import work_path
+from loadcast.session import work_path, write_by_day
 from loadcast.sources.meter_days import HOLDOUT_TABLE, TRAINING_TABLE, meter_days
 
-FIT_THREADS = 6
+FIT_THREADS = 8
 PREDICTION_ARRAYS = {"linear": "lr_tload", "forest": "rf_p_tload", "boosted": "gbt_p_tload"}
 
 
@@ -38,8 +38,19 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "models")
 
 
+# Target size of one training partition; MLlib runs one task per partition per pass,
+# so small inputs are packed into few partitions and large ones spread over many.
+TRAIN_PARTITION_BYTES = 64 * 1024 * 1024
+TRAIN_ROW_BYTES = 1200
+
+
 def _train_frame(prepared: DataFrame) -> DataFrame:
-    return mdl.model_frame(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared.count()
+    parts = max(1, -(-rows * TRAIN_ROW_BYTES // TRAIN_PARTITION_BYTES))
+    frame = mdl.model_frame(prepared)
+    if frame.rdd.getNumPartitions() > parts:
+        frame = frame.coalesce(parts)
+    return frame.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _train_rmse(train: DataFrame, family: str, models: dict) -> dict[int, float]:
@@ -58,6 +69,7 @@ def train_family_job(spark: SparkSession, data_dir: str, family: str) -> DataFra
         n = train.count()
         models, seconds, _ = mdl.fit_family(train, family, threads=FIT_THREADS)
         root = models_root(spark, data_dir)
+        _LOADED.pop(root, None)
         mdl.save_family(models, root, family)
         training_state(spark, data_dir).save(spark, f"{root}/preparation_state")
         rmse = _train_rmse(train, family, models)
@@ -98,13 +110,20 @@ def train_bank(prepared: DataFrame, threads: int = FIT_THREADS) -> tuple[dict, d
 
 
 def save_bank(spark: SparkSession, models: dict, root: str, state: PreparationState) -> None:
+    _LOADED.pop(root, None)
     for family, fam_models in models.items():
         mdl.save_family(fam_models, root, family)
     state.save(spark, f"{root}/preparation_state")
 
 
+_LOADED: dict[str, dict] = {}
+
+
 def load_bank(root: str) -> dict:
-    return {family: mdl.load_family(root, family) for family in mdl.FAMILIES}
+    """The saved bank below ``root``; loaded once per process and dropped when re-saved."""
+    if root not in _LOADED:
+        _LOADED[root] = {family: mdl.load_family(root, family) for family in mdl.FAMILIES}
+    return _LOADED[root]
 
 
 def train_hourly_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,20 +184,10 @@ def _per_hour_rows(scored: DataFrame, family: str) -> DataFrame:
 
 def score_family_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     rows = prepared_holdout(spark, data_dir)
-    models = mdl.load_family(models_root(spark, data_dir), family) if _has_bank(spark, data_dir) else saved_bank(
-        spark, data_dir
-    )[family]
+    models = saved_bank(spark, data_dir)[family]
     return _per_hour_rows(_family_scores(rows, family, models), family)
 
 
-def _has_bank(spark: SparkSession, data_dir: str) -> bool:
-    try:
-        load_bank(models_root(spark, data_dir))
-        return True
-    except Exception:
-        return False
-
-
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prepared hold-out row and hour: label and the saved linear model's prediction."""
     return score_family_job(spark, data_dir, "linear")
@@ -201,7 +210,7 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "mp_id", "day", "tload", *PREDICTION_ARRAYS.values()
     )
     path = work_path(spark, data_dir, "predictions")
-    scored.write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(scored, path)
     return spark.read.parquet(path).select("mp_id", "day", "tload", *PREDICTION_ARRAYS.values())
 
 
@@ -260,7 +269,7 @@ def score_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
             parts += [(m.family, m.hour, m.rmse, m.mae, m.rows, seconds[family]) for m in metrics]
         predictions = score_bank(rows, bank).select("mp_id", "day", "tload", *PREDICTION_ARRAYS.values())
         pred_path = work_path(spark, data_dir, "predictions")
-        predictions.write.mode("overwrite").partitionBy("day").parquet(pred_path)
+        write_by_day(predictions, pred_path)
         write_prediction_csv(spark.read.parquet(pred_path), work_path(spark, data_dir, "predictions_csv"))
     finally:
         rows.unpersist()

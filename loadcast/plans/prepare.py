@@ -30,7 +30,7 @@ from loadcast.operators.features import (
 )
 from loadcast.operators.fences import Fence, fence_filter, sequential_fences
 from loadcast.schema import WEATHER_COLUMNS
-from loadcast.session import work_path
+from loadcast.session import work_path, write_by_day
 from loadcast.sources.meter_days import (
     HOLDOUT_TABLE,
     LEVELS_TABLE,
@@ -162,7 +162,7 @@ def training_state(spark: SparkSession, data_dir: str, refit: bool = False) -> P
 
 
 def _write_prepared(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(df, path)
 
 
 def _read_prepared(spark: SparkSession, path: str) -> DataFrame:
@@ -229,5 +229,5 @@ def prepare_day_range(
     )
     prepared = prepare_rows(rows, state).where((F.col("day") >= lo) & (F.col("day") <= hi))
     path = prepared_path(spark, data_dir, "holdout_days")
-    prepared.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    write_by_day(prepared, path, replace_days_only=True)
     return _read_prepared(spark, path).where((F.col("day") >= lo) & (F.col("day") <= hi))

@@ -35,18 +35,63 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def dataset_tag(data_dir: str) -> str:
-    """A short, stable folder name for one input directory."""
+def _listing(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    """(name, size, modification time) of the entries of ``data_dir``, through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        (st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())) for st in fs.listStatus(path)
+    )
+
+
+def dataset_tag(spark: SparkSession, data_dir: str, follow_contents: bool = True) -> str:
+    """A short folder name for one input directory.
+
+    By default it changes when any input file or the library version changes, so
+    fitted state, models and derived tables are never reused across different inputs.
+    Streams use ``follow_contents=False``: their folder must stay put while new files
+    arrive, since it holds the checkpoint they resume from.
+    """
+    from loadcast import __version__
+
     norm = data_dir.rstrip("/")
+    listing = []
+    if follow_contents:
+        try:
+            listing = _listing(spark, norm)
+        except Exception:
+            listing = []
+    digest = hashlib.sha1(repr((norm, __version__, listing)).encode()).hexdigest()[:12]
     base = os.path.basename(norm) or "data"
-    digest = hashlib.sha1(norm.encode()).hexdigest()[:8]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
     return f"{safe}-{digest}"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Folder for a job's tables, below the checkpoint root, per input directory."""
-    return "/".join([checkpoint_root(spark), "loadcast", dataset_tag(data_dir), *parts])
+    """Folder for a job's tables, below the checkpoint root, per input directory and its contents."""
+    return "/".join([checkpoint_root(spark), "loadcast", dataset_tag(spark, data_dir), *parts])
+
+
+def stream_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Folder for a stream's tables and checkpoints; stable while the source folder grows."""
+    return "/".join(
+        [checkpoint_root(spark), "loadcast", "streams", dataset_tag(spark, source_dir, follow_contents=False), *parts]
+    )
+
+
+def write_by_day(df: DataFrame, path: str, replace_days_only: bool = False) -> None:
+    """Write a table partitioned by day.
+
+    Range partitioning on (day, mp_id) keeps each day in few files without sending a
+    whole day to one task. With ``replace_days_only`` only the written days' partitions
+    are replaced; otherwise the table is.
+    """
+    keys = ["day", "mp_id"] if "mp_id" in df.columns else ["day"]
+    writer = df.repartitionByRange(*keys).write.mode("overwrite")
+    if replace_days_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from loadcast.schema import (
     TYPED_COLUMNS,
     WEATHER_COLUMNS,
 )
+from loadcast.session import write_by_day
 
 TRAINING_TABLE = "meter_days"
 HOLDOUT_TABLE = "meter_days_holdout"
@@ -88,7 +89,7 @@ def meter_days(spark: SparkSession, data_dir: str, table: str = TRAINING_TABLE)
 
 def write_typed(typed_valid: DataFrame, path: str) -> None:
     """Write the typed table partitioned by day, replacing earlier output."""
-    typed_valid.write.mode("overwrite").partitionBy("day").parquet(path)
+    write_by_day(typed_valid, path)
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
