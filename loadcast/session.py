@@ -15,24 +15,41 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Optional session setting naming a subfolder of the shared checkpoint folder for job
+# tables (for example one per run of a timing script). Defaults to <checkpoint dir>/loadcast.
+WORK_DIR_CONF = "loadcast.workDir"
+_LOCAL_ROOT: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without that setting gets one fresh temporary folder per
+    application; a cluster session without it is an error.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rsplit("/", 1)[0]
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a cluster session must name a shared folder for it"
-        )
-    root = tempfile.mkdtemp(prefix="loadcast-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; a cluster session must name a shared folder for it")
+    app = sc.applicationId
+    if app not in _LOCAL_ROOT:
+        _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="loadcast-")
+        sc.setCheckpointDir(_LOCAL_ROOT[app])
+    return _LOCAL_ROOT[app]
+
+
+def work_root(spark: SparkSession) -> str:
+    """Where jobs keep their tables: ``loadcast.workDir`` if set, else below the checkpoint folder."""
+    custom = spark.conf.get(WORK_DIR_CONF, None)
+    root = checkpoint_root(spark)
+    return custom.rstrip("/") if custom else f"{root}/loadcast"
 
 
 def _listing(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
@@ -70,14 +87,12 @@ def dataset_tag(spark: SparkSession, data_dir: str, follow_contents: bool = True
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for a job's tables, below the checkpoint root, per input directory and its contents."""
-    return "/".join([checkpoint_root(spark), "loadcast", dataset_tag(spark, data_dir), *parts])
+    return "/".join([work_root(spark), dataset_tag(spark, data_dir), *parts])
 
 
 def stream_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for a stream's tables and checkpoints; stable while the source folder grows."""
-    return "/".join(
-        [checkpoint_root(spark), "loadcast", "streams", dataset_tag(spark, source_dir, follow_contents=False), *parts]
-    )
+    return "/".join([work_root(spark), "streams", dataset_tag(spark, source_dir, follow_contents=False), *parts])
 
 
 def write_by_day(df: DataFrame, path: str, replace_days_only: bool = False) -> None:
