@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.curves import unpack_curve
 from loadcast.operators import models as mdl
+from loadcast.operators import timeline as tl
+from loadcast.operators.autoregression import fit_ar1, forecast_ar1
+from loadcast.operators.cleaning import repair_input
 from loadcast.operators.metrics import hourly_metrics
 from loadcast.plans.prepare import (
     PREPARED_COLUMNS,
@@ -397,3 +400,27 @@ def training_report(spark: SparkSession, data_dir: str) -> dict:
     rows = spark.read.json(f"{models_root(spark, data_dir)}/training_report").collect()
     return {r.family: r.seconds for r in rows}
 
+
+
+def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autoregressive next-day forecast per meter and hour, scored like the other families.
+
+    Fitted on the training export's reconciled timeline, applied to the prepared hold-out
+    rows (prediction of tload[h] from load[h]); meters without enough history use the
+    pooled fit of the hour. One row per hour: family 'arima', hour, rows, rmse, mae.
+    """
+    train_rows = repair_input(meter_days(spark, data_dir, TRAINING_TABLE))
+    params = fit_ar1(tl.daily_timeline(train_rows))
+    pooled = params.groupBy("hour").agg(F.avg("phi").alias("phi_avg"))
+    scored = forecast_ar1(prepared_holdout(spark, data_dir), params)
+    # Unseen meters: fall back to persistence scaled by the mean hourly coefficient.
+    fallback = pooled.agg(F.avg("phi_avg")).first()[0] or 1.0
+    scored = scored.withColumn(
+        "arima_tload",
+        F.expr(
+            "array("
+            + ", ".join(f"coalesce(arima_tload[{h}], load[{h}] * CAST('{float(fallback)!r}' AS DOUBLE))" for h in range(HOURS))
+            + ")"
+        ),
+    )
+    return hourly_metrics(scored, {"arima": ("tload", "arima_tload")}).select("family", "hour", "rows", "rmse", "mae")
