@@ -59,6 +59,9 @@ def estimator(family: str, hour: int):
             bootstrap=True,
             impurity="variance",
             seed=SEED,
+            # Keeps each row's node id between levels instead of re-walking the trees;
+            # the trees are the same, deep forests train faster.
+            cacheNodeIds=True,
             **common,
         )
     if family == "boosted":
@@ -101,21 +104,56 @@ def fit_family(
     return models, seconds, time.perf_counter() - start
 
 
+def fit_bank(
+    train: DataFrame, families=FAMILIES, hours=range(HOURS), threads: int = 16
+) -> tuple[dict[str, dict[int, object]], dict[str, float]]:
+    """Fit every (family, hour) model from one pool, so short fits fill the gaps of long ones.
+
+    Returns the models and, per family, the wall time from its first fit's start to its
+    last fit's end.
+    """
+    tasks = [(f, h) for f in families for h in hours]
+    spans: dict[str, list[float]] = {}
+
+    def fit(task):
+        f, h = task
+        t0 = time.perf_counter()
+        m = estimator(f, h).fit(train)
+        t1 = time.perf_counter()
+        return f, h, m, t0, t1
+
+    models: dict[str, dict[int, object]] = {f: {} for f in families}
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for f, h, m, t0, t1 in pool.map(fit, tasks):
+            models[f][h] = m
+            lo, hi = spans.get(f, [t0, t1])
+            spans[f] = [min(lo, t0), max(hi, t1)]
+    return models, {f: hi - lo for f, (lo, hi) in spans.items()}
+
+
 def model_path(root: str, family: str, hour: int) -> str:
     return f"{root.rstrip('/')}/{family}/{label_column(hour)}"
 
 
-def save_family(models: dict[int, object], root: str, family: str) -> None:
-    for h, m in models.items():
-        m.write().overwrite().save(model_path(root, family, h))
+IO_THREADS = 8
 
 
-def load_family(root: str, family: str, hours=range(HOURS), session=None) -> dict[int, object]:
-    """Load a family's saved models, optionally through a given Spark session."""
+def save_family(models: dict[int, object], root: str, family: str, threads: int = IO_THREADS) -> None:
+    """Save each model under <root>/<family>/tload<h>, overwriting; saves run concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        list(pool.map(lambda hm: hm[1].write().overwrite().save(model_path(root, family, hm[0])), models.items()))
+
+
+def load_family(root: str, family: str, hours=range(HOURS), session=None, threads: int = IO_THREADS) -> dict[int, object]:
+    """Load a family's saved models (concurrently), optionally through a given Spark session."""
     cls = MODEL_CLASSES[family]
-    if session is None:
-        return {h: cls.load(model_path(root, family, h)) for h in hours}
-    return {h: cls.read().session(session).load(model_path(root, family, h)) for h in hours}
+
+    def load(h):
+        reader = cls.read() if session is None else cls.read().session(session)
+        return h, reader.load(model_path(root, family, h))
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        return dict(pool.map(load, list(hours)))
 
 
 def score(df: DataFrame, models: dict[int, object]) -> DataFrame:

@@ -33,7 +33,7 @@ from loadcast.schema import HOURS
 from loadcast.session import work_path, write_by_day
 from loadcast.sources.meter_days import HOLDOUT_TABLE, TRAINING_TABLE, meter_days
 
-FIT_THREADS = 8
+FIT_THREADS = 16
 PREDICTION_ARRAYS = {"linear": "lr_tload", "forest": "rf_p_tload", "boosted": "gbt_p_tload"}
 
 
@@ -104,9 +104,7 @@ def train_bank(prepared: DataFrame, threads: int = FIT_THREADS) -> tuple[dict, d
     train = _train_frame(prepared)
     try:
         n = train.count()
-        models, seconds = {}, {}
-        for family in mdl.FAMILIES:
-            models[family], _, seconds[family] = mdl.fit_family(train, family, threads=threads)
+        models, seconds = mdl.fit_bank(train, threads=threads)
     finally:
         train.unpersist()
     return models, seconds, n
