@@ -109,6 +109,25 @@ def write_by_day(df: DataFrame, path: str, replace_days_only: bool = False) -> N
     writer.partitionBy("day").parquet(path)
 
 
+# Session settings for the wide meter-day exports, applied only where a session still
+# has Spark's defaults:
+# - generated methods above 8000 bytes are never JIT-compiled by HotSpot, so Spark's
+#   documented advice is to cap them there (larger stages then run as smaller compiled
+#   pieces instead of one interpreted method);
+# - 109 columns exceed the default field limit of 100, which would turn off whole-stage
+#   code generation and vectorised Parquet reading for the scans.
+WIDE_TABLE_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": ("65535", "8000"),
+    "spark.sql.codegen.maxFields": ("100", "200"),
+}
+
+
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    for key, (default, value) in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, value)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 

@@ -22,7 +22,7 @@ from loadcast.schema import (
     TYPED_COLUMNS,
     WEATHER_COLUMNS,
 )
-from loadcast.session import write_by_day
+from loadcast.session import tune_for_wide_rows, write_by_day
 
 TRAINING_TABLE = "meter_days"
 HOLDOUT_TABLE = "meter_days_holdout"
@@ -36,6 +36,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, path: str, feed: bool = False) -> DataFrame:
     """A raw export with its declared schema."""
+    tune_for_wide_rows(spark)
     schema = RAW_FEED_SCHEMA if feed else RAW_METER_DAY_SCHEMA
     return spark.read.schema(schema).parquet(path)
 
