@@ -98,7 +98,3 @@ def sum_cells_sql(curve: str, hours: int = HOURS) -> str:
 def sum_cells(curve: str, hours: int = HOURS) -> Column:
     """Sum of the cells (null when any cell is null)."""
     return F.expr(sum_cells_sql(curve, hours))
-
-
-def concat_curves(*curves: str) -> Column:
-    return F.expr(f"concat({', '.join(f'`{c}`' for c in curves)})")

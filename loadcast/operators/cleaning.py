@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadcast.functions.curves import all_zero
 from loadcast.operators.fences import Fence, fence_filter, sequential_fences
@@ -32,11 +31,3 @@ def clean_noise(rows: DataFrame, fences: list[Fence] | None = None) -> tuple[Dat
 def repair_input(rows: DataFrame) -> DataFrame:
     """Rows the repair reads: all-zero rows removed, then exact repeats removed."""
     return drop_all_zero(rows).dropDuplicates()
-
-
-def exact_repeats_removed(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

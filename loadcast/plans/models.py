@@ -311,7 +311,8 @@ def persistence_vs_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _long_forecasts(scored: DataFrame) -> DataFrame:
+def long_forecasts(scored: DataFrame) -> DataFrame:
+    """One row per scored row, family and hour: mp_id, forecast_day (= day + 1), family, hour, load_forecast."""
     structs = ", ".join(
         f"named_struct('family', '{f}', 'hour', {h}, 'load_forecast', {PREDICTION_ARRAYS[f]}[{h}])"
         for f in mdl.FAMILIES
@@ -333,7 +334,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tomorrow's 24 hourly loads per meter from its latest repaired day, by each family."""
     state = training_state(spark, data_dir)
     rows = forecast_rows(meter_days(spark, data_dir, HOLDOUT_TABLE), state)
-    return _long_forecasts(score_bank(rows, saved_bank(spark, data_dir))).select(
+    return long_forecasts(score_bank(rows, saved_bank(spark, data_dir))).select(
         "mp_id", "forecast_day", "family", F.col("hour").cast("int").alias("hour"), "load_forecast"
     )
 

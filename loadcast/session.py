@@ -126,12 +126,3 @@ def tune_for_wide_rows(spark: SparkSession) -> None:
     for key, (default, value) in WIDE_TABLE_SETTINGS.items():
         if spark.conf.get(key, default) == default:
             spark.conf.set(key, value)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
-
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

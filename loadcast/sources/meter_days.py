@@ -42,7 +42,8 @@ def read_raw(spark: SparkSession, path: str, feed: bool = False) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A raw export delivered as CSV with a header, read with the declared schema."""
+    """A raw export delivered as CSV with a header, read with the declared schema (no inference)."""
+    tune_for_wide_rows(spark)
     return spark.read.schema(RAW_METER_DAY_SCHEMA).option("header", True).csv(path)
 
 
