@@ -8,19 +8,22 @@ their table names (``meter_days``, ``meter_days_holdout``, ``meter_day_feed``,
 from __future__ import annotations
 
 
-def _typed(table: str) -> str:
+def _typed(table: str, before: str = "", after: str = "", keep_nan: bool = False) -> str:
     """Typed valid rows of an export: day parsed, NaN loads as null, hourly groups as arrays."""
+    cell = "x" if keep_nan else "CASE WHEN isnan(x) THEN NULL ELSE x END"
     curves = ",\n        ".join(
-        f"list_transform(list_value(*COLUMNS('^{fam}[0-9]+$')), lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS {fam}"
+        f"list_transform(list_value(*COLUMNS('^{fam}[0-9]+$')), lambda x: {cell}) AS {fam}"
         for fam in ("mload", "wload", "dload", "load")
     )
     return f"""
     SELECT
+        {before}
         mp_id,
         CAST(try_strptime(t, '%Y/%m/%d') AS DATE) AS day,
         area_no, holiday, electro_type,
         windspeed, lapserate, airpressure, humidity, precipitationraninfall,
         {curves}
+        {after}
     FROM (
         SELECT *, regexp_replace(regexp_replace(stat_cycle, '^\\s+|\\s+$', '', 'g'), ' 0:00$', '') AS t
         FROM {table}
@@ -204,3 +207,230 @@ per AS (SELECT mp_id, avg(abs(t - l)) AS mae, avg(t) AS mean_load FROM cells GRO
 SELECT mp_id, rows, mae, mean_load, CASE WHEN mean_load <> 0 THEN mae / mean_load END AS relative_mae
 FROM per JOIN rows_per USING (mp_id)
 """
+
+# ---------------------------------------------------------------- timeline jobs
+
+_ROW_HOURS = """
+    x AS (SELECT rid, mp_id, day, h, dload[h + 1] AS dl, load[h + 1] AS ld FROM rin, range(24) r(h))"""
+
+
+def _per_hour_columns(prefix: str, value: str) -> str:
+    return ", ".join(f"max(CASE WHEN x.h = {h} THEN {value} END) AS {prefix}{h}" for h in range(24))
+
+
+NEXT_DAY_LABELS = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+{_ROW_HOURS}
+SELECT x.mp_id, x.day, {_per_hour_columns("tload", "n.v")}
+FROM x LEFT JOIN tcells n ON n.mp_id = x.mp_id AND n.day = x.day + 1 AND n.h = x.h
+GROUP BY x.rid, x.mp_id, x.day
+"""
+
+FILL_PREVIOUS_DAY = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+{_ROW_HOURS}
+SELECT x.mp_id, x.day, {_per_hour_columns("dload", "coalesce(x.dl, p.v)")}
+FROM x LEFT JOIN tcells p ON p.mp_id = x.mp_id AND p.day = x.day - 1 AND p.h = x.h
+GROUP BY x.rid, x.mp_id, x.day
+"""
+
+FILL_CURRENT_DAY = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+{_ROW_HOURS}
+SELECT x.mp_id, x.day, {_per_hour_columns("load", "coalesce(x.ld, c.v)")}
+FROM x LEFT JOIN tcells c ON c.mp_id = x.mp_id AND c.day = x.day AND c.h = x.h
+GROUP BY x.rid, x.mp_id, x.day
+"""
+
+REBASE_LAGS = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE}
+SELECT mp_id, rday AS reading_day,
+       CASE pr WHEN 1 THEN 'load' WHEN 2 THEN 'mload' WHEN 3 THEN 'wload' ELSE 'dload' END AS source,
+       CAST(pr AS INTEGER) AS priority, CAST(h AS INTEGER) AS hour, v AS value
+FROM rcells WHERE v IS NOT NULL
+"""
+
+REPAIR_SOURCE_COUNTS = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+grid AS (SELECT d.mp_id, d.day, h FROM tdays d, range(24) r(h))
+SELECT CASE t.pr WHEN 1 THEN 'load' WHEN 2 THEN 'mload' WHEN 3 THEN 'wload' WHEN 4 THEN 'dload' ELSE 'none' END AS source,
+       count(*) AS cells
+FROM grid g LEFT JOIN tcells t ON t.mp_id = g.mp_id AND t.day = g.day AND t.h = g.h
+GROUP BY 1
+"""
+
+MONTHLY_ENERGY = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+grid AS (SELECT d.mp_id, d.day, CAST(date_trunc('month', d.day) AS DATE) AS month, h FROM tdays d, range(24) r(h))
+SELECT g.mp_id, g.month, sum(t.v) AS energy, count(t.v) AS hours_known,
+       CAST(24 * day(last_day(g.month)) AS BIGINT) AS hours_in_month
+FROM grid g LEFT JOIN tcells t ON t.mp_id = g.mp_id AND t.day = g.day AND t.h = g.h
+GROUP BY g.mp_id, g.month
+"""
+
+METER_PEAK_HOUR = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+hourly AS (SELECT mp_id, h, avg(v) AS mean FROM tcells GROUP BY mp_id, h),
+peak AS (
+    SELECT mp_id, max(mean) AS peak_mean, min(mean) AS base_mean FROM hourly GROUP BY mp_id
+),
+peak_hour AS (
+    SELECT mp_id, min(h) AS peak_hour FROM hourly JOIN peak USING (mp_id) WHERE mean = peak_mean GROUP BY mp_id
+),
+full_days AS (SELECT mp_id, count(*) AS days FROM (SELECT mp_id, day FROM tcells GROUP BY mp_id, day HAVING count(*) = 24) GROUP BY mp_id)
+SELECT p.mp_id, CAST(ph.peak_hour AS INTEGER) AS peak_hour, p.peak_mean, p.base_mean, coalesce(f.days, 0) AS days
+FROM peak p JOIN peak_hour ph USING (mp_id) LEFT JOIN full_days f USING (mp_id)
+"""
+
+METER_COVERAGE = f"""
+WITH {_REPAIR_INPUT},
+{_TIMELINE},
+typed AS ({TYPED_METER_DAYS}),
+span AS (
+    SELECT mp_id, min(day) AS first_day, max(day) AS last_day, count(*) AS rows, count(DISTINCT day) AS days
+    FROM typed GROUP BY mp_id
+),
+full_days AS (SELECT mp_id, day FROM tcells GROUP BY mp_id, day HAVING count(*) = 24),
+rebuilt AS (
+    SELECT f.mp_id, count(*) AS rebuilt_days
+    FROM full_days f JOIN span s ON s.mp_id = f.mp_id AND f.day BETWEEN s.first_day AND s.last_day
+    WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.mp_id = f.mp_id AND t.day = f.day)
+    GROUP BY f.mp_id
+)
+SELECT s.mp_id, s.first_day, s.last_day, s.rows, s.days,
+       CAST(s.last_day - s.first_day + 1 - s.days AS BIGINT) AS missing_days, coalesce(r.rebuilt_days, 0) AS rebuilt_days
+FROM span s LEFT JOIN rebuilt r USING (mp_id)
+"""
+
+# ---------------------------------------------------------------- one-pass fences
+
+_FENCES_CTE = f"""
+    fences AS (
+        SELECT position, p25 - 1.5 * (p75 - p25) AS lower, p75 + 3 * (p75 - p25) AS upper FROM (
+            SELECT position, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.75) AS p75
+            FROM (
+                SELECT unnest(list_value(windspeed, lapserate, airpressure, humidity) || mload || wload || dload || load) AS value,
+                       unnest(range(100)) AS position
+                FROM ({TYPED_METER_DAYS})
+            ) GROUP BY position
+        )
+    )"""
+
+IQR_FILTER_ONE_PASS = f"""
+WITH {_FENCES_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM ({TYPED_METER_DAYS})),
+cells AS (
+    SELECT rid, unnest(list_value(windspeed, lapserate, airpressure, humidity) || mload || wload || dload || load) AS value,
+           unnest(range(100)) AS position
+    FROM rows_
+),
+bad AS (
+    SELECT DISTINCT c.rid FROM cells c JOIN fences f USING (position)
+    WHERE c.value IS NOT NULL AND f.lower IS NOT NULL AND (c.value < f.lower OR c.value > f.upper)
+)
+SELECT mp_id, day, area_no, holiday, electro_type, windspeed, lapserate, airpressure, humidity, precipitationraninfall,
+       mload, wload, dload, load
+FROM rows_ WHERE rid NOT IN (SELECT rid FROM bad)
+"""
+
+INVALID_READING_COUNTS = f"""
+WITH {_FENCES_CTE},
+raw AS ({_typed("meter_days", keep_nan=True)}),
+cells AS (
+    SELECT unnest(['mload', 'wload', 'dload', 'load']) AS family, unnest([0, 1, 2, 3]) AS fi, unnest([mload, wload, dload, load]) AS c
+    FROM raw
+),
+hours AS (SELECT family, fi, generate_subscripts(c, 1) - 1 AS hour, unnest(c) AS v FROM cells)
+SELECT family, CAST(hour AS INTEGER) AS hour, count(*) AS cells,
+       count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS nulls,
+       count(*) FILTER (WHERE isnan(v)) AS nans,
+       count(*) FILTER (WHERE NOT isnan(v) AND v < 0) AS negatives,
+       count(*) FILTER (WHERE NOT isnan(v) AND v = 0) AS zeros,
+       count(*) FILTER (WHERE NOT isnan(v) AND v > f.upper) AS above_fence,
+       count(*) FILTER (WHERE NOT isnan(v) AND v < f.lower) AS below_fence
+FROM hours h LEFT JOIN fences f ON f.position = 4 + h.fi * 24 + h.hour
+GROUP BY family, hour
+"""
+
+# ---------------------------------------------------------------- the delivery feed, stated over the whole table
+
+_FEED_TYPED = _typed(
+    "(SELECT * FROM meter_day_feed QUALIFY row_number() OVER (PARTITION BY delivery_id) = 1)",
+    before="delivery_id, received_at,",
+    after=", source_file",
+)
+
+FEED_INGEST = f"""
+SELECT delivery_id, received_at, mp_id, day, area_no, holiday, electro_type, windspeed, lapserate, airpressure,
+       humidity, precipitationraninfall, mload, wload, dload, load, source_file
+FROM ({_FEED_TYPED})
+"""
+
+_FEED_LATEST = f"""
+    SELECT mp_id, day,
+           arg_max({{'delivery_id': delivery_id, 'received_at': received_at, 'area_no': area_no, 'holiday': holiday,
+                    'electro_type': electro_type, 'windspeed': windspeed, 'lapserate': lapserate,
+                    'airpressure': airpressure, 'humidity': humidity, 'precipitationraninfall': precipitationraninfall,
+                    'mload': mload, 'wload': wload, 'dload': dload, 'load': load}},
+                   {{'r': received_at, 'd': delivery_id}}) AS v
+    FROM ({_FEED_TYPED}) GROUP BY mp_id, day
+"""
+
+FEED_LATEST_VERSION = f"""
+SELECT mp_id, day, v.delivery_id, v.received_at, v.area_no, v.holiday, v.electro_type, v.windspeed, v.lapserate,
+       v.airpressure, v.humidity, v.precipitationraninfall, v.mload, v.wload, v.dload, v.load
+FROM ({_FEED_LATEST})
+"""
+
+FEED_LATENESS_BY_DAY = f"""
+SELECT day, count(DISTINCT delivery_id) AS deliveries, count(DISTINCT mp_id) AS meters,
+       count(DISTINCT delivery_id) FILTER (WHERE received_at > CAST(day + 2 AS TIMESTAMP)) AS late_deliveries,
+       max(epoch(received_at - CAST(day + 1 AS TIMESTAMP)) / 3600.0) AS max_delay_hours
+FROM ({_FEED_TYPED}) GROUP BY day
+"""
+
+FEED_CORRECTIONS = f"""
+WITH f AS ({_FEED_TYPED}),
+versions AS (
+    SELECT mp_id, day, count(*) AS versions FROM (
+        SELECT DISTINCT mp_id, day, area_no, holiday, electro_type, windspeed, lapserate, airpressure, humidity,
+               precipitationraninfall, mload, wload, dload, load FROM f
+    ) GROUP BY mp_id, day
+)
+SELECT v.mp_id, v.day, v.versions, count(DISTINCT f.delivery_id) AS deliveries,
+       min(f.received_at) AS first_received, max(f.received_at) AS last_received
+FROM versions v JOIN f USING (mp_id, day)
+WHERE v.versions > 1
+GROUP BY v.mp_id, v.day, v.versions
+"""
+
+FEED_VS_EXPORT_CHECK = f"""
+WITH l AS (SELECT DISTINCT * FROM ({TYPED_METER_DAYS_HOLDOUT})),
+multi AS (SELECT mp_id, day FROM l GROUP BY mp_id, day HAVING count(*) > 1),
+ls AS (SELECT * FROM l WHERE (mp_id, day) NOT IN (SELECT (mp_id, day) FROM multi)),
+r AS (
+    SELECT mp_id, day, v.windspeed, v.lapserate, v.airpressure, v.humidity, v.precipitationraninfall,
+           v.mload, v.wload, v.dload, v.load
+    FROM ({_FEED_LATEST}) WHERE (mp_id, day) NOT IN (SELECT (mp_id, day) FROM multi)
+),
+both_ AS (
+    SELECT coalesce(ls.mp_id, r.mp_id) AS mp_id, coalesce(ls.day, r.day) AS day,
+           ls.mp_id IS NOT NULL AS in_l, r.mp_id IS NOT NULL AS in_r,
+           list_value(ls.windspeed, ls.lapserate, ls.airpressure, ls.humidity, ls.precipitationraninfall)
+               || ls.mload || ls.wload || ls.dload || ls.load AS lc,
+           list_value(r.windspeed, r.lapserate, r.airpressure, r.humidity, r.precipitationraninfall)
+               || r.mload || r.wload || r.dload || r.load AS rc
+    FROM ls FULL OUTER JOIN r ON ls.mp_id = r.mp_id AND ls.day = r.day
+)
+SELECT mp_id, day,
+       CASE WHEN in_l AND in_r THEN 'both' WHEN in_l THEN 'export_only' ELSE 'feed_only' END AS status,
+       CASE WHEN in_l AND in_r THEN CAST(list_sum(list_transform(range(101), lambda i: CASE WHEN lc[i + 1] IS NOT DISTINCT FROM rc[i + 1] THEN 0 ELSE 1 END)) AS INTEGER) END AS differing_cells
+FROM both_
+"""
