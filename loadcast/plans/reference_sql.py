@@ -434,3 +434,144 @@ SELECT mp_id, day,
        CASE WHEN in_l AND in_r THEN CAST(list_sum(list_transform(range(101), lambda i: CASE WHEN lc[i + 1] IS NOT DISTINCT FROM rc[i + 1] THEN 0 ELSE 1 END)) AS INTEGER) END AS differing_cells
 FROM both_
 """
+
+# ---------------------------------------------------------------- sequential fences and what is built on them
+
+
+def _fenced_value(name: str) -> str:
+    for fam in ("mload", "wload", "dload", "load"):
+        if name.startswith(fam) and name[len(fam):].isdigit():
+            return f"{fam}[{int(name[len(fam):]) + 1}]"
+    return name
+
+
+def _sequential(typed_sql: str) -> str:
+    """CTEs s0..s100 (survivors before each column) and f0..f99 (each column's fences)."""
+    parts = [f"s0 AS MATERIALIZED (SELECT * FROM ({typed_sql}))"]
+    for i, name in enumerate(_FENCED_NAMES):
+        v = _fenced_value(name)
+        parts.append(
+            f"f{i} AS MATERIALIZED (SELECT {i} AS position, '{name}' AS column_name, count(*) AS rows_in, "
+            f"count({v}) AS non_null, quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.75) AS p75 FROM s{i})"
+        )
+        parts.append(
+            f"s{i + 1} AS MATERIALIZED (SELECT s{i}.* FROM s{i}, f{i} WHERE s{i}.{v} IS NULL OR f{i}.p25 IS NULL "
+            f"OR s{i}.{v} BETWEEN f{i}.p25 - 1.5 * (f{i}.p75 - f{i}.p25) AND f{i}.p75 + 3 * (f{i}.p75 - f{i}.p25))"
+        )
+    return ",\n".join(parts)
+
+
+_SEQUENTIAL_TRAINING = _sequential(TYPED_METER_DAYS)
+
+SEQUENTIAL_FENCES = f"""
+WITH {_SEQUENTIAL_TRAINING},
+fences AS ({" UNION ALL ".join(f"SELECT * FROM f{i}" for i in range(len(_FENCED_NAMES)))}),
+outs AS (
+    SELECT position, coalesce(lead(rows_in) OVER (ORDER BY position), (SELECT count(*) FROM s{len(_FENCED_NAMES)})) AS rows_out
+    FROM fences
+)
+SELECT column_name, CAST(position AS INTEGER) AS position, rows_in, non_null, p25, p75,
+       p25 - 1.5 * (p75 - p25) AS lower, p75 + 3 * (p75 - p25) AS upper, rows_out
+FROM fences JOIN outs USING (position)
+"""
+
+_CLEANED = f"SELECT * FROM s{len(_FENCED_NAMES)} WHERE NOT {_ALL_ZERO}"
+
+CLEAN_NOISE = f"""
+WITH {_SEQUENTIAL_TRAINING}
+SELECT mp_id, day, area_no, holiday, electro_type, windspeed, lapserate, airpressure, humidity, precipitationraninfall,
+       mload, wload, dload, load
+FROM ({_CLEANED})
+"""
+
+
+def _repaired_rows(rows_sql: str) -> str:
+    """CTEs giving every input row (rid) its repaired dload, load and tload arrays (before any null filter)."""
+    return f"""
+    rin AS (SELECT row_number() OVER () AS rid, * FROM ({rows_sql})),
+    {_TIMELINE},
+    per_hour AS (
+        SELECT x.rid, x.h, coalesce(x.dl, p.v) AS dl, coalesce(x.ld, c.v) AS ld, n.v AS tl
+        FROM (SELECT rid, mp_id, day, h, dload[h + 1] AS dl, load[h + 1] AS ld FROM rin, range(24) r(h)) x
+        LEFT JOIN tcells p ON p.mp_id = x.mp_id AND p.day = x.day - 1 AND p.h = x.h
+        LEFT JOIN tcells c ON c.mp_id = x.mp_id AND c.day = x.day AND c.h = x.h
+        LEFT JOIN tcells n ON n.mp_id = x.mp_id AND n.day = x.day + 1 AND n.h = x.h
+    ),
+    repaired AS (
+        SELECT r.rid, r.mp_id, r.day, r.area_no, r.holiday, r.electro_type, r.windspeed, r.lapserate, r.airpressure,
+               r.humidity, r.precipitationraninfall,
+               list(p.dl ORDER BY p.h) AS dload, list(p.ld ORDER BY p.h) AS load, list(p.tl ORDER BY p.h) AS tload
+        FROM rin r JOIN per_hour p USING (rid)
+        GROUP BY ALL
+    )"""
+
+
+def _no_null(c: str) -> str:
+    return f"list_bool_and(list_transform({c}, lambda x: x IS NOT NULL))"
+
+_LABELLED = f"""
+    SELECT DISTINCT mp_id, day, area_no, holiday, electro_type, windspeed, lapserate, airpressure, humidity,
+           precipitationraninfall, dload, load, tload
+    FROM repaired
+    WHERE area_no IS NOT NULL AND holiday IS NOT NULL AND electro_type IS NOT NULL
+      AND windspeed IS NOT NULL AND lapserate IS NOT NULL AND airpressure IS NOT NULL AND humidity IS NOT NULL
+      AND precipitationraninfall IS NOT NULL
+      AND {_no_null("dload")} AND {_no_null("load")} AND {_no_null("tload")}"""
+
+_LABELLED_CTES = f"{_SEQUENTIAL_TRAINING},\n{_repaired_rows(f'SELECT DISTINCT * FROM ({_CLEANED})')}"
+
+REPAIR_AND_LABEL = f"""
+WITH {_LABELLED_CTES}
+{_LABELLED}
+"""
+
+INCOMPLETE_ROWS = f"""
+WITH {_LABELLED_CTES}
+SELECT CASE
+         WHEN NOT {_no_null("tload")} THEN 'label'
+         WHEN NOT {_no_null("load")} THEN 'load'
+         WHEN NOT {_no_null("dload")} THEN 'dload'
+         WHEN area_no IS NULL OR holiday IS NULL OR electro_type IS NULL THEN 'category'
+         WHEN windspeed IS NULL OR lapserate IS NULL OR airpressure IS NULL OR humidity IS NULL
+              OR precipitationraninfall IS NULL THEN 'weather'
+         ELSE 'complete' END AS reason,
+       count(*) AS rows
+FROM repaired GROUP BY 1
+"""
+
+AREA_DAILY_LOAD = f"""
+WITH {_LABELLED_CTES},
+labelled AS ({_LABELLED}),
+cells AS (SELECT area_no, day, generate_subscripts(load, 1) - 1 AS hour, unnest(load) AS v FROM labelled)
+SELECT area_no, day, CAST(hour AS INTEGER) AS hour, count(*) AS rows, sum(v) AS total_load, sum(v) / count(*) AS mean_load
+FROM cells GROUP BY area_no, day, hour
+"""
+
+CLASS_LOAD_PROFILE = f"""
+WITH {_LABELLED_CTES},
+labelled AS ({_LABELLED}),
+cells AS (SELECT electro_type, holiday, generate_subscripts(load, 1) - 1 AS hour, unnest(load) AS v FROM labelled)
+SELECT electro_type, holiday, CAST(hour AS INTEGER) AS hour, count(*) AS rows, avg(v) AS mean_load,
+       quantile_cont(v, 0.5) AS p50_load
+FROM cells GROUP BY electro_type, holiday, hour
+"""
+
+_WEATHER = ("windspeed", "lapserate", "airpressure", "humidity", "precipitationraninfall")
+
+MIN_MAX_WEATHER = f"""
+WITH {_SEQUENTIAL_TRAINING},
+c AS ({_CLEANED}),
+r AS (SELECT {", ".join(f"min({w}) AS lo_{w}, max({w}) AS hi_{w}" for w in _WEATHER)} FROM c)
+SELECT mp_id, day,
+       {", ".join(f"CASE WHEN hi_{w} > lo_{w} THEN ({w} - lo_{w}) / (hi_{w} - lo_{w}) END AS {w}" for w in _WEATHER)}
+FROM c, r
+"""
+
+Z_SCORE_WEATHER = f"""
+WITH {_SEQUENTIAL_TRAINING},
+c AS ({_CLEANED}),
+r AS (SELECT {", ".join(f"avg({w}) AS m_{w}, stddev_pop({w}) AS s_{w}" for w in _WEATHER)} FROM c)
+SELECT mp_id, day,
+       {", ".join(f"CASE WHEN s_{w} > 0 THEN ({w} - m_{w}) / s_{w} END AS {w}" for w in _WEATHER)}
+FROM c, r
+"""
