@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.operators import timeline as tl
+from loadcast.operators.skew import HOT_ROWS, salted_lookup_join
 from loadcast.schema import HOURS
 
 
@@ -56,11 +57,16 @@ def fit_ar1(timeline: DataFrame, min_pairs: int = 3, hours: int = HOURS) -> Data
     )
 
 
-def forecast_ar1(rows: DataFrame, params: DataFrame, curve: str = "load", hours: int = HOURS) -> DataFrame:
-    """Rows with ``arima_tload``: per hour c + phi * today's value (pooled fit for unseen meters)."""
+def forecast_ar1(
+    rows: DataFrame, params: DataFrame, curve: str = "load", hours: int = HOURS, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Rows with ``arima_tload``: per hour c + phi * today's value (null for meters without a fit).
+
+    The join is on the meter alone, so a meter with very many rows is split over salts.
+    """
     per_meter = params.groupBy("mp_id").agg(
         *[F.max(F.when(F.col("hour") == h, F.struct("c", "phi"))).alias(f"p{h}") for h in range(hours)]
     )
-    joined = rows.join(per_meter, "mp_id", "left")
+    joined = salted_lookup_join(rows, per_meter, ["mp_id"], "left", hot_rows=hot_rows)
     preds = ", ".join(f"p{h}.c + p{h}.phi * `{curve}`[{h}]" for h in range(hours))
     return joined.withColumn("arima_tload", F.expr(f"array({preds})")).drop(*[f"p{h}" for h in range(hours)])
