@@ -96,9 +96,13 @@ class PreparationState:
         return PreparationState.from_json(spark.read.text(path).first()[0])
 
 
-def fit_state(rows: DataFrame, levels: Levels) -> tuple[PreparationState, DataFrame]:
-    """Fit fences, ranges and components on typed rows; also return the cleaned rows."""
-    fences = sequential_fences(rows)
+def fit_state(rows: DataFrame, levels: Levels, approx: bool = False) -> tuple[PreparationState, DataFrame]:
+    """Fit fences, ranges and components on typed rows; also return the cleaned rows.
+
+    ``approx=True`` fits the fences from bounded-memory quantile sketches instead of exact
+    quartiles, for inputs too large to keep every distinct value per column.
+    """
+    fences = sequential_fences(rows, approx=approx)
     cleaned = drop_all_zero(fence_filter(rows, fences))
     ranges = fit_min_max(cleaned, fail_on_constant=True)
     scaled = cleaned.withColumns(min_max_columns(ranges))
@@ -169,10 +173,10 @@ def _read_prepared(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*PREPARED_COLUMNS)
 
 
-def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_set(spark: SparkSession, data_dir: str, approx_fences: bool = False) -> DataFrame:
     """Clean, encode, scale, reduce and label the training export; save state and table."""
     rows = meter_days(spark, data_dir, TRAINING_TABLE)
-    state, _ = fit_state(rows, vocabulary_levels(spark, data_dir))
+    state, _ = fit_state(rows, vocabulary_levels(spark, data_dir), approx=approx_fences)
     state.save(spark, state_path(spark, data_dir))
     path = prepared_path(spark, data_dir, "training")
     _write_prepared(prepare_rows(rows, state), path)
