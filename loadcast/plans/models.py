@@ -111,10 +111,14 @@ def train_bank(prepared: DataFrame, threads: int = FIT_THREADS) -> tuple[dict, d
 
 
 def save_bank(spark: SparkSession, models: dict, root: str, state: PreparationState) -> None:
+    """Save a full bank with its preparation state; the saved models stay cached for this process
+    (they predict exactly as their reloaded copies)."""
     _LOADED.pop(root, None)
     for family, fam_models in models.items():
         mdl.save_family(fam_models, root, family)
     state.save(spark, f"{root}/preparation_state")
+    if set(models) == set(mdl.FAMILIES):
+        _LOADED[root] = models
 
 
 _LOADED: dict[str, dict] = {}
@@ -258,22 +262,31 @@ def score_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     Each family's scoring is timed as one metric job; the prediction table, the CSV and
     the JSON report are then written.
     """
-    rows = prepared_holdout(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    bank = saved_bank(spark, data_dir)
+    rows = prepared_holdout(spark, data_dir)
+    # Each family scores on top of the cached result of the one before, so every model
+    # runs once and each step's time is that family's scoring time.
+    step = mdl.model_frame(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [step]
     try:
-        bank = saved_bank(spark, data_dir)
-        parts, seconds = [], {}
+        step.count()
+        seconds = {}
         for family in mdl.FAMILIES:
             t = time.perf_counter()
-            scored = _family_scores(rows, family, bank[family])
-            metrics = hourly_metrics(scored, {family: ("tload", PREDICTION_ARRAYS[family])}).collect()
+            step = mdl.score(step, bank[family]).withColumn(PREDICTION_ARRAYS[family], mdl.prediction_array(family))
+            step = step.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(step)
+            step.count()
             seconds[family] = time.perf_counter() - t
-            parts += [(m.family, m.hour, m.rmse, m.mae, m.rows, seconds[family]) for m in metrics]
-        predictions = score_bank(rows, bank).select("mp_id", "day", "tload", *PREDICTION_ARRAYS.values())
+        scored = step.select("mp_id", "day", "tload", *PREDICTION_ARRAYS.values())
+        metrics = hourly_metrics(scored, {f: ("tload", PREDICTION_ARRAYS[f]) for f in mdl.FAMILIES}).collect()
+        parts = [(m.family, m.hour, m.rmse, m.mae, m.rows, seconds[m.family]) for m in metrics]
         pred_path = work_path(spark, data_dir, "predictions")
-        write_by_day(predictions, pred_path)
+        write_by_day(scored, pred_path)
         write_prediction_csv(spark.read.parquet(pred_path), work_path(spark, data_dir, "predictions_csv"))
     finally:
-        rows.unpersist()
+        for df in reversed(cached):
+            df.unpersist()
     result = spark.createDataFrame(
         parts, "family string, hour int, rmse double, mae double, rows long, seconds double"
     )
