@@ -259,8 +259,9 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the prepared hold-out rows with all 72 saved models; RMSE and MAE per family and hour.
 
-    Each family's scoring is timed as one metric job; the prediction table, the CSV and
-    the JSON report are then written.
+    Each family's scoring is one cached step on top of the previous family's, timed on its
+    own; metrics for all 72 models then come from one aggregate, and the prediction table,
+    the CSV and the JSON report are written from the same cached rows.
     """
     bank = saved_bank(spark, data_dir)
     rows = prepared_holdout(spark, data_dir)
