@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.words import LETTER_OR_DIGIT, LOWER, find_words, list_array, map_text, text_slices
+from loadcast.llm.words import LETTER_OR_DIGIT, LOWER, U64, find_words, list_array, map_text, mix, text_slices
 
+STEMS = (4, 5, 6)  # bytes at the start of a word that count as features beside the word, for its inflected forms
 SENTENCE_ENDS = np.array([0x21, 0x2E, 0x3F, 0x0A], np.uint8)  # ! . ? and line feed
 
 
-def sentence_words(
+def sentence_features(
     data: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each word's sentence, where texts' words begin, and each sentence's text, start and end byte.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of words and stems, the sentence of each, and each sentence's text, start and end byte.
 
     Only sentences with a word count.
     """
@@ -32,14 +33,23 @@ def sentence_words(
     new[1:] = np.diff(np.searchsorted(stops, starts)) > 0
     new[first[first < len(starts)]] = True
     begins = np.flatnonzero(new)
+    sentence = np.cumsum(new) - 1
     last = np.append(begins[1:], len(starts))[: len(begins)] - 1
+    features, where = [hashes], [sentence]
+    for size in STEMS:
+        long = np.flatnonzero(ends - starts > size)
+        code = np.full(len(long), size, U64)
+        for k in range(size):
+            code = (code << U64(8)) | LOWER[data[starts[long] + k]].astype(U64)
+        features.append(mix(code))
+        where.append(sentence[long])
     doc = np.searchsorted(first, begins, "right") - 1
-    return hashes, np.cumsum(new) - 1, first, doc, starts[begins], ends[last]
+    return np.concatenate(features), np.concatenate(where), doc, starts[begins], ends[last]
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds of a sentence: ``bias`` plus the weights of its distinct known words, found by hash."""
+    """Log-odds of a sentence: ``bias`` plus the weights of its distinct known words and stems, found by hash."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -87,7 +97,7 @@ def fit_noisy_or(
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_words: int = 2_000) -> SentenceModel:
     """A model from at most ``max_documents`` labelled documents, picked by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with a null are ignored). Words count if their
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; rows with a null are ignored). Words and stems count if their
     share of toxic documents differs from that of the others beyond chance, the ``max_words`` clearest
     at most. Without labels of both kinds, the model calls nothing toxic.
     """
@@ -102,8 +112,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     def distinct_words(texts: pa.Array) -> list:
         lists = []
         for _, _, data, offsets in text_slices(texts):
-            _, _, hashes, first = find_words(data, offsets, LETTER_OR_DIGIT, LOWER)
-            lists += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first, first[1:], strict=False)]
+            hashes, sentence, doc, _, _ = sentence_features(data, offsets)
+            row = doc[sentence]
+            order = np.argsort(row, kind="stable")
+            parts = np.split(hashes[order], np.searchsorted(row[order], np.arange(1, len(offsets) - 1)))
+            lists += [np.unique(x).view(np.int64) for x in parts]
         return [list_array(pa.array(np.concatenate(lists)), np.array([len(x) for x in lists]))]
 
     totals = sample.groupBy("toxic").count().collect()
@@ -128,7 +141,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     def word_pairs(texts: pa.Array) -> list:
         counts, pairs = [], []
         for _, _, data, offsets in text_slices(texts):
-            hashes, sentence, _, doc, _, _ = sentence_words(data, offsets)
+            hashes, sentence, doc, _, _ = sentence_features(data, offsets)
             word, where = known_words(vocabulary, hashes, sentence)
             before = np.searchsorted(doc, np.arange(len(offsets)))
             counts.append(np.diff(before))
@@ -160,7 +173,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     def run(texts: pa.Array) -> list:
         scores, offending = [], []
         for _, _, data, offsets in text_slices(texts):
-            hashes, sentence, _, doc, starts, ends = sentence_words(data, offsets)
+            hashes, sentence, doc, starts, ends = sentence_features(data, offsets)
             z = model.log_odds(hashes, sentence, len(doc))
             scores.append(-np.expm1(-np.bincount(doc, np.logaddexp(0, z), minlength=len(offsets) - 1)))
             lists = [[] for _ in range(len(offsets) - 1)]
