@@ -36,7 +36,7 @@ def text_bytes(docs: DataFrame, column: str = "text") -> int:
 
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
