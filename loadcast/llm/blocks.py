@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -54,23 +55,25 @@ def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
             at = 0
             while at < len(batch):
                 n = len(batch) - at
-                while n > 1 and batch.slice(at, n).get_total_buffer_size() and _size(batch, at, n) > size:
-                    n = max(1, min(n - 1, int(n * size / _size(batch, at, n))))
+                while n > 1 and (bytes_now := batch.slice(at, n).nbytes) > size:
+                    n = max(1, min(n - 1, n * size // bytes_now))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), pa.array([_packed(batch.slice(at, n))], pa.binary())], ["block", "rows"]
                 )
                 number, at = number + 1, at + n
 
+    # As many partitions as Spark deals the answers to, so that the blocks stay where they are in later rounds.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return docs.mapInArrow(run, "block bigint, rows binary").repartition(partitions, "block")
 
 
-def _size(batch: pa.RecordBatch, at: int, n: int) -> int:
-    return batch.slice(at, n).nbytes
+def ask_shards(
+    blocks: DataFrame, answers: DataFrame | None, ask: Ask, answer: Answer, given: DataFrame | None = None
+) -> DataFrame:
+    """One round: what the shards answer each block, with what the blocks keep for themselves (shard -1).
 
-
-def ask_shards(blocks: DataFrame, answers: DataFrame | None, ask: Ask, answer: Answer) -> DataFrame:
-    """One round: what the shards answer each block, with what the blocks keep for themselves (shard -1)."""
+    ``given`` may hold one more message for each shard, made with ``give``, which comes before the others.
+    """
 
     def rows(block: int, data: bytes, got: dict[int, bytes]) -> pa.Table:
         kept = got.pop(-1, b"")
@@ -96,12 +99,16 @@ def ask_shards(blocks: DataFrame, answers: DataFrame | None, ask: Ask, answer: A
     else:
         asked = _with_answers(blocks, answers, lambda block, data, got: rows(block, data, got), MESSAGES)
 
+    if given is not None:
+        asked = asked.unionByName(given)
+
     def shard(table: pa.Table) -> pa.Table:
         number = table["shard"][0].as_py()
         table = table.sort_by("block")
         if number >= 0:
             made = answer(number, [m.as_py() for m in table["message"]])
-            return pa.table({"shard": table["shard"], "block": table["block"], "message": pa.array(made, pa.binary())})
+            made = pa.table({"shard": table["shard"], "block": table["block"], "message": pa.array(made, pa.binary())})
+            return made.filter(pc.greater_equal(made["block"], 0))  # what was given needs no answer
         return pa.table({"shard": pa.array([-1], pa.int64()), "block": table["block"], "message": table["message"]})
 
     return asked.groupBy("shard").applyInArrow(shard, MESSAGES)
@@ -120,6 +127,18 @@ def finish_blocks(blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table
     return _with_answers(blocks, answers, lambda _, data, got: use(_unpacked(data), got, got.pop(-1, b"")), schema)
 
 
+def give(content: bytes) -> bytes:
+    return b"given:" + content
+
+
+def is_given(message: bytes) -> bool:
+    return message.startswith(b"given:")
+
+
+def given_content(message: bytes) -> bytes:
+    return message[len(b"given:") :]
+
+
 def planes(values: np.ndarray) -> bytes:
     """Numbers of one size as compressed bytes, all first bytes first: high bytes are mostly alike."""
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
