@@ -35,16 +35,25 @@ def _fit(grouped) -> DataFrame:
     )
 
 
-def fit_ar1(timeline: DataFrame, min_pairs: int = 3, hours: int = HOURS) -> DataFrame:
-    """Per (mp_id, hour): intercept c and coefficient phi, with the pooled hourly fit as fallback."""
-    pairs = _pairs(timeline, hours)
-    per_meter = _fit(pairs.groupBy("mp_id", "hour"))
-    pooled = _fit(pairs.groupBy("hour")).select(
+def _pooled_fit(pairs: DataFrame) -> DataFrame:
+    return _fit(pairs.groupBy("hour")).select(
         "hour",
         F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0)).alias("p_phi"),
         "mx",
         "my",
     ).select("hour", "p_phi", (F.col("my") - F.col("p_phi") * F.col("mx")).alias("p_c"))
+
+
+def pooled_ar1(timeline: DataFrame, hours: int = HOURS) -> dict[int, tuple[float, float]]:
+    """Per hour, intercept and coefficient over all meters together."""
+    return {r.hour: (r.p_c, r.p_phi) for r in _pooled_fit(_pairs(timeline, hours)).collect()}
+
+
+def fit_ar1(timeline: DataFrame, min_pairs: int = 3, hours: int = HOURS) -> DataFrame:
+    """Per (mp_id, hour): intercept c and coefficient phi, with the pooled hourly fit as fallback."""
+    pairs = _pairs(timeline, hours)
+    per_meter = _fit(pairs.groupBy("mp_id", "hour"))
+    pooled = _pooled_fit(pairs)
     own_phi = F.col("cxy") / F.col("vx")
     usable = (F.col("n") >= min_pairs) & (F.col("vx") > 0)
     # One pooled row per hour (24 rows): a bounded broadcast.
@@ -58,9 +67,16 @@ def fit_ar1(timeline: DataFrame, min_pairs: int = 3, hours: int = HOURS) -> Data
 
 
 def forecast_ar1(
-    rows: DataFrame, params: DataFrame, curve: str = "load", hours: int = HOURS, hot_rows: int = HOT_ROWS
+    rows: DataFrame,
+    params: DataFrame,
+    curve: str = "load",
+    hours: int = HOURS,
+    hot_rows: int = HOT_ROWS,
+    pooled: dict[int, tuple[float, float]] | None = None,
 ) -> DataFrame:
-    """Rows with ``arima_tload``: per hour c + phi * today's value (null for meters without a fit).
+    """Rows with ``arima_tload``: per hour c + phi * today's value.
+
+    Meters without a fit take the hour's pooled one, or null if none is given.
 
     The join is on the meter alone, so a meter with very many rows is split over salts.
     """
@@ -68,5 +84,10 @@ def forecast_ar1(
         *[F.max(F.when(F.col("hour") == h, F.struct("c", "phi"))).alias(f"p{h}") for h in range(hours)]
     )
     joined = salted_lookup_join(rows, per_meter, ["mp_id"], "left", hot_rows=hot_rows)
-    preds = ", ".join(f"p{h}.c + p{h}.phi * `{curve}`[{h}]" for h in range(hours))
+    preds = ", ".join(
+        f"p{h}.c + p{h}.phi * `{curve}`[{h}]"
+        if h not in (pooled or {})
+        else f"coalesce(p{h}.c, {pooled[h][0]!r}D) + coalesce(p{h}.phi, {pooled[h][1]!r}D) * `{curve}`[{h}]"
+        for h in range(hours)
+    )
     return joined.withColumn("arima_tload", F.expr(f"array({preds})")).drop(*[f"p{h}" for h in range(hours)])

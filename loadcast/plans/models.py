@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.curves import unpack_curve
 from loadcast.operators import models as mdl
 from loadcast.operators import timeline as tl
-from loadcast.operators.autoregression import fit_ar1, forecast_ar1
+from loadcast.operators.autoregression import fit_ar1, forecast_ar1, pooled_ar1
 from loadcast.operators.cleaning import repair_input
 from loadcast.operators.metrics import hourly_metrics
 from loadcast.plans.prepare import (
@@ -30,7 +30,7 @@ from loadcast.plans.prepare import (
     vocabulary_levels,
 )
 from loadcast.schema import HOURS
-from loadcast.session import work_path, write_by_day
+from loadcast.session import path_exists, training_path, work_path, write_by_day
 from loadcast.sources.meter_days import HOLDOUT_TABLE, TRAINING_TABLE, meter_days
 
 FIT_THREADS = 16
@@ -38,7 +38,7 @@ PREDICTION_ARRAYS = {"linear": "lr_tload", "forest": "rf_p_tload", "boosted": "g
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, data_dir, "models")
+    return training_path(spark, data_dir, "models")
 
 
 # Target size of one training partition; MLlib runs one task per partition per pass,
@@ -111,24 +111,15 @@ def train_bank(prepared: DataFrame, threads: int = FIT_THREADS) -> tuple[dict, d
 
 
 def save_bank(spark: SparkSession, models: dict, root: str, state: PreparationState) -> None:
-    """Save a full bank with its preparation state; the saved models stay cached for this process
-    (they predict exactly as their reloaded copies)."""
-    _LOADED.pop(root, None)
+    """Save a bank with its preparation state."""
     for family, fam_models in models.items():
         mdl.save_family(fam_models, root, family)
     state.save(spark, f"{root}/preparation_state")
-    if set(models) == set(mdl.FAMILIES):
-        _LOADED[root] = models
-
-
-_LOADED: dict[str, dict] = {}
 
 
 def load_bank(root: str) -> dict:
-    """The saved bank below ``root``; loaded once per process and dropped when re-saved."""
-    if root not in _LOADED:
-        _LOADED[root] = {family: mdl.load_family(root, family) for family in mdl.FAMILIES}
-    return _LOADED[root]
+    """The saved bank below ``root``, read from storage."""
+    return {family: mdl.load_family(root, family) for family in mdl.FAMILIES}
 
 
 def train_hourly_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +139,9 @@ def train_hourly_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_bank(spark: SparkSession, data_dir: str) -> dict:
     """The saved 72 models, trained and saved first when absent."""
     root = models_root(spark, data_dir)
-    try:
-        return load_bank(root)
-    except Exception:
+    if not path_exists(spark, f"{root}/training_report/_SUCCESS"):  # written after the last model
         train_hourly_models(spark, data_dir)
-        return load_bank(root)
+    return load_bank(root)
 
 
 def score_bank(rows: DataFrame, bank: dict) -> DataFrame:
@@ -422,18 +411,6 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows (prediction of tload[h] from load[h]); meters without enough history use the
     pooled fit of the hour. One row per hour: family 'arima', hour, rows, rmse, mae.
     """
-    train_rows = repair_input(meter_days(spark, data_dir, TRAINING_TABLE))
-    params = fit_ar1(tl.daily_timeline(train_rows))
-    pooled = params.groupBy("hour").agg(F.avg("phi").alias("phi_avg"))
-    scored = forecast_ar1(prepared_holdout(spark, data_dir), params)
-    # Unseen meters: fall back to persistence scaled by the mean hourly coefficient.
-    fallback = pooled.agg(F.avg("phi_avg")).first()[0] or 1.0
-    scored = scored.withColumn(
-        "arima_tload",
-        F.expr(
-            "array("
-            + ", ".join(f"coalesce(arima_tload[{h}], load[{h}] * CAST('{float(fallback)!r}' AS DOUBLE))" for h in range(HOURS))
-            + ")"
-        ),
-    )
+    timeline = tl.daily_timeline(repair_input(meter_days(spark, data_dir, TRAINING_TABLE)))
+    scored = forecast_ar1(prepared_holdout(spark, data_dir), fit_ar1(timeline), pooled=pooled_ar1(timeline))
     return hourly_metrics(scored, {"arima": ("tload", "arima_tload")}).select("family", "hour", "rows", "rmse", "mae")

@@ -30,7 +30,7 @@ from loadcast.operators.features import (
 )
 from loadcast.operators.fences import Fence, fence_filter, sequential_fences
 from loadcast.schema import WEATHER_COLUMNS
-from loadcast.session import work_path, write_by_day
+from loadcast.session import path_exists, training_path, work_path, write_by_day
 from loadcast.sources.meter_days import (
     HOLDOUT_TABLE,
     LEVELS_TABLE,
@@ -136,11 +136,12 @@ def prepare_rows(rows: DataFrame, state: PreparationState, require_labels: bool
 
 
 def state_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, data_dir, "state", "training")
+    return training_path(spark, data_dir, "state", "training")
 
 
 def prepared_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return work_path(spark, data_dir, "prepared", name)
+    place = training_path if name == "training" else work_path
+    return place(spark, data_dir, "prepared", name)
 
 
 def vocabulary_levels(spark: SparkSession, data_dir: str) -> Levels:
@@ -157,11 +158,8 @@ def fit_training_state(spark: SparkSession, data_dir: str) -> PreparationState:
 def training_state(spark: SparkSession, data_dir: str, refit: bool = False) -> PreparationState:
     """The saved training state, fitted and saved first when absent."""
     path = state_path(spark, data_dir)
-    if not refit:
-        try:
-            return PreparationState.load(spark, path)
-        except Exception:
-            pass
+    if not refit and path_exists(spark, path):
+        return PreparationState.load(spark, path)
     return fit_training_state(spark, data_dir)
 
 
@@ -185,10 +183,8 @@ def prepare_training_set(spark: SparkSession, data_dir: str, approx_fences: bool
 
 def prepared_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written prepared training table, built first when absent."""
-    try:
-        return _read_prepared(spark, prepared_path(spark, data_dir, "training"))
-    except Exception:
-        return prepare_training_set(spark, data_dir)
+    path = prepared_path(spark, data_dir, "training")
+    return _read_prepared(spark, path) if path_exists(spark, f"{path}/_SUCCESS") else prepare_training_set(spark, data_dir)
 
 
 def prepare_holdout_with_training_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +197,10 @@ def prepare_holdout_with_training_state(spark: SparkSession, data_dir: str) -> D
 
 
 def prepared_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    try:
-        return _read_prepared(spark, prepared_path(spark, data_dir, "holdout"))
-    except Exception:
-        return prepare_holdout_with_training_state(spark, data_dir)
+    path = prepared_path(spark, data_dir, "holdout")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return _read_prepared(spark, path)
+    return prepare_holdout_with_training_state(spark, data_dir)
 
 
 def prepare_holdout_refit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def weather_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").isNotNull() & F.col("total").isNotNull()
     )
     out = cells.groupBy("area_no", "column_name").agg(
-        F.count(F.lit(1)).alias("days"), F.corr("total", "value").alias("r")
+        F.count(F.lit(1)).alias("days"), F.expr("try_divide(covar_pop(total, value), stddev_pop(total) * stddev_pop(value))").alias("r")
     )
     return out.select(
         "area_no",

@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Optional session setting naming a subfolder of the shared checkpoint folder for job
@@ -52,21 +53,37 @@ def work_root(spark: SparkSession) -> str:
     return custom.rstrip("/") if custom else f"{root}/loadcast"
 
 
-def _listing(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
-    """(name, size, modification time) of the entries of ``data_dir``, through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(
-        (st.getPath().getName(), int(st.getLen()), int(st.getModificationTime())) for st in fs.listStatus(path)
-    )
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, through Hadoop."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def dataset_tag(spark: SparkSession, data_dir: str, follow_contents: bool = True) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where, fs = _hadoop_path(spark, path)
+    return fs.exists(where)
+
+
+def _listing(spark: SparkSession, data_dir: str, tables: tuple[str, ...] | None) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of the files of the tables, all by default, down to part files."""
+    root, fs = _hadoop_path(spark, data_dir)
+    found = []
+    for entry in fs.listStatus(root):
+        if tables is None or entry.getPath().getName().split(".")[0] in tables:
+            files = fs.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                found.append((file.getPath().toString(), int(file.getLen()), int(file.getModificationTime())))
+    return sorted(found)
+
+
+def dataset_tag(
+    spark: SparkSession, data_dir: str, follow_contents: bool = True, tables: tuple[str, ...] | None = None
+) -> str:
     """A short folder name for one input directory.
 
-    By default it changes when any input file or the library version changes, so
-    fitted state, models and derived tables are never reused across different inputs.
+    By default it changes when any file of ``tables`` (all, if not given) or the library
+    version changes, so derived tables are never reused across different inputs.
     Streams use ``follow_contents=False``: their folder must stay put while new files
     arrive, since it holds the checkpoint they resume from.
     """
@@ -75,10 +92,7 @@ def dataset_tag(spark: SparkSession, data_dir: str, follow_contents: bool = True
     norm = data_dir.rstrip("/")
     listing = []
     if follow_contents:
-        try:
-            listing = _listing(spark, norm)
-        except Exception:
-            listing = []
+        listing = _listing(spark, norm, tables)
     digest = hashlib.sha1(repr((norm, __version__, listing)).encode()).hexdigest()[:12]
     base = os.path.basename(norm) or "data"
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
@@ -90,6 +104,15 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([work_root(spark), dataset_tag(spark, data_dir), *parts])
 
 
+# What fitted state and models depend on.
+TRAINING_TABLES = ("meter_days", "feature_levels")
+
+
+def training_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder for what is fitted on the training tables; it stays put while other tables change."""
+    return "/".join([work_root(spark), dataset_tag(spark, data_dir, tables=TRAINING_TABLES), *parts])
+
+
 def stream_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for a stream's tables and checkpoints; stable while the source folder grows."""
     return "/".join([work_root(spark), "streams", dataset_tag(spark, source_dir, follow_contents=False), *parts])
@@ -98,12 +121,11 @@ def stream_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
 def write_by_day(df: DataFrame, path: str, replace_days_only: bool = False) -> None:
     """Write a table partitioned by day.
 
-    Range partitioning on (day, mp_id) keeps each day in few files without sending a
-    whole day to one task. With ``replace_days_only`` only the written days' partitions
-    are replaced; otherwise the table is.
+    Rebalancing keeps each day in few files, and adaptive execution splits days that are
+    too large for one task, whatever their keys. With ``replace_days_only`` only the
+    written days' partitions are replaced; otherwise the table is.
     """
-    keys = ["day", "mp_id"] if "mp_id" in df.columns else ["day"]
-    writer = df.repartitionByRange(*keys).write.mode("overwrite")
+    writer = df.hint("rebalance", F.col("day")).write.mode("overwrite")
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
