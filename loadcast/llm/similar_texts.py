@@ -40,17 +40,28 @@ def shingle_sets(hashes: np.ndarray, first: np.ndarray, size: int) -> list[np.nd
     return out
 
 
-def sampled_tokens(sets: list[np.ndarray]) -> np.ndarray:
-    """16 bits of the least shingle of each set under each hash function; rows of zeros for empty sets."""
+def path_runs(similarity: float, recall: float) -> int:
+    """Runs after which a similar pair has shared the first two tokens of a path with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**2))
+
+
+def sampled_tokens(sets: list[np.ndarray], runs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The beginning of each set's path in each run, and 16 bits of its least shingle under each hash function.
+
+    A path begins with the hash of two whole tokens. Empty sets get zeros.
+    """
     filled = np.array([len(s) > 0 for s in sets])
     out = np.zeros((len(sets), TOKENS), np.uint16)
+    paths = np.zeros((len(sets), runs), U64)
     if filled.any():
         sizes = np.array([len(s) for s in sets])[filled]
         values, begins = np.concatenate(sets), np.cumsum(sizes) - sizes
         for k in range(TOKENS):
             least = np.minimum.reduceat(values * U64(2 * k + 1) ^ mix(np.array([k + 1], U64)), begins)
             out[filled, k] = (mix(least) >> U64(48)).astype(np.uint16)
-    return out
+            if k < 2 * runs:
+                paths[filled, k // 2] = mix(paths[filled, k // 2] + least + U64(k))
+    return paths, out
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -64,17 +75,19 @@ def _sets_of(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield shingle_sets(hashes, first, size)
 
 
-def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``text_id`` (equal for equal shingle sets, null without words) and ``tokens``."""
+def sketch(docs: DataFrame, size: int, runs: int) -> DataFrame:
+    """``doc_id``, ``text_id`` (equal for equal shingle sets, null without words), ``paths`` and ``tokens``."""
 
     def run(texts: pa.Array) -> list:
-        ids, tokens = [], []
+        ids, paths, tokens = [], [], []
         for sets in _sets_of(texts, size):
             ids += [set_id(s) if len(s) else None for s in sets]
-            tokens += [row.tobytes() for row in sampled_tokens(sets)]
-        return [pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())]
+            begun, sampled = sampled_tokens(sets, runs)
+            paths += list(begun.view(np.int64))
+            tokens += [row.tobytes() for row in sampled]
+        return [pa.array(ids, pa.int64()), pa.array(paths, pa.list_(pa.int64())), pa.array(tokens, pa.binary())]
 
-    return map_text(docs.select("doc_id", "text"), run, "text_id bigint, tokens binary").drop("text")
+    return map_text(docs.select("doc_id", "text"), run, "text_id bigint, paths array<bigint>, tokens binary").drop("text")
 
 
 def _components(near: np.ndarray) -> np.ndarray:
@@ -160,17 +173,16 @@ def tiled(rows: DataFrame, key: str, bucket: int) -> DataFrame:
     )
 
 
-def chosen_path_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+def chosen_path_links(texts: DataFrame, similarity: float, runs: int) -> DataFrame:
     """Links ``a``, ``b`` that connect texts whose sampled tokens suggest at least the similarity."""
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity**2))  # as if each path needed two tokens
     least_share = similarity - 4 * math.sqrt(similarity * (1 - similarity) / TOKENS)
 
     def token(run, depth: int):
-        at = F.pmod(run * (MAX_DEPTH + 1) + depth, F.lit(TOKENS)) * 2 + 1
+        at = F.pmod(2 * runs + run * MAX_DEPTH + depth, F.lit(TOKENS)) * 2 + 1
         return F.substring("tokens", at, F.lit(2))
 
-    paths = texts.select("text_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    paths = paths.select("text_id", "run", F.xxhash64("run", token(F.col("run"), 0)).alias("bucket"))
+    paths = texts.select("text_id", F.posexplode("paths").alias("run", "bucket"))
+    texts = texts.select("text_id", "tokens")
     found = None
     for depth in range(1, MAX_DEPTH + 1):
         sizes = paths.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -206,17 +218,38 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def id_filter(groups: DataFrame, bits: int = 24) -> np.ndarray:
+    """A bit for each hash that an id in ``groups`` has, 2^bits in all, whatever the number of ids."""
+    place = F.pmod(F.col("text_id"), F.lit(1 << bits))
+    words = groups.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST(pmod(text_id, {1 << bits}) % 64 AS INT))").alias("bit"))
+    out = np.zeros(1 << (bits - 6), np.int64)
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()  # at most 2^(bits - 6) rows
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return out
+
+
 def exact_links(docs: DataFrame, groups: DataFrame, copies: DataFrame, size: int, similarity: float) -> DataFrame:
     """``a``, ``b`` and ``n``: each text's links within its group, on whole shingle sets.
 
     Rows with ``n`` count the documents similar to ``a``; ``b`` is a text that connects ``a`` with the least one.
     """
 
+    # Most texts have no candidate. A filter of fixed size keeps nearly all of those from the shuffle; the
+    # join drops the rest.
+    held = docs.sparkSession.sparkContext.broadcast(id_filter(groups))
+
     def run(texts: pa.Array) -> list:
         ids, packed = [], []
         for sets in _sets_of(texts, size):
-            ids += [set_id(s) if len(s) else None for s in sets]
-            packed += [planes(np.diff(s >> U64(8), prepend=U64(0))) for s in sets]
+            for s in sets:
+                number = set_id(s) if len(s) else None
+                place = (number or 0) % (64 * len(held.value))
+                if number is not None and int(held.value[place >> 6]) >> (place & 63) & 1:
+                    ids.append(number)
+                    packed.append(planes(np.diff(s >> U64(24), prepend=U64(0))))  # 40 bits tell a group's shingles apart
+                else:
+                    ids.append(None)
+                    packed.append(None)
         return [pa.array(ids, pa.int64()), pa.array(packed, pa.binary())]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +257,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, copies: DataFrame, size: int
             for begin, end in _runs_of(table["bucket"].to_numpy()):
                 yield _compare(table.slice(begin, end - begin), similarity)
 
-    sets = map_text(docs.select("text"), run, "text_id bigint, shingles binary").drop("text")
+    sets = map_text(docs.select("text"), run, "text_id bigint, shingles binary").drop("text").where("text_id IS NOT NULL")
     wanted = sets.join(groups, "text_id").groupBy("text_id", "group_id").agg(F.first("shingles").alias("shingles"))
     rows = tiled(wanted.join(copies.select("text_id", "copies"), "text_id"), "group_id", BUCKET // 2)
     rows = rows.select("bucket", "text_id", "part", "copies", "shingles").repartition("bucket").sortWithinPartitions("bucket")
@@ -266,13 +299,14 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall
     overlooked with a probability of at most one minus ``recall``.
     """
     checkpoint_root(docs.sparkSession)  # makes sure that a checkpoint folder is set
-    rows = sketch(docs, size).checkpoint()
+    runs = path_runs(similarity, recall)
+    rows = sketch(docs, size, runs).checkpoint()
     texts = (
         rows.where("text_id IS NOT NULL")
         .groupBy("text_id")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first(F.struct("paths", "tokens")).alias("sample"))
     ).checkpoint()
-    groups = connected(chosen_path_links(texts.select("text_id", "tokens"), similarity, recall))
+    groups = connected(chosen_path_links(texts.select("text_id", "sample.*"), similarity, runs))
     exact = exact_links(docs, groups, texts, size, similarity).checkpoint()
     classes = connected(exact.where("a <> b"))
     links = exact.groupBy(F.col("a").alias("text_id")).agg(F.sum("n").alias("others"))
@@ -286,7 +320,7 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall
     known = known.join(least, "group_id").select(
         "text_id", "class_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
     )
-    return rows.drop("tokens").join(known, "text_id", "left").select(
+    return rows.select("doc_id", "text_id").join(known, "text_id", "left").select(
         "doc_id",
         F.when(F.col("text_id").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         "text_id",
