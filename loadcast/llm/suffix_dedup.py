@@ -20,10 +20,14 @@ from pyspark.sql import types as T
 
 from loadcast.llm import blocks as B
 from loadcast.llm.repeated_passages import _answer_repeated, _answered
-from loadcast.llm.words import BYTE_VALUES, BYTES, STEP_BYTES, U64, WORDS_AGAIN, text_slices
+from loadcast.llm.words import BYTE_VALUES, BYTES, U64, WORDS_AGAIN, text_slices
 
 ANCHOR = 32
-SHARD_BYTES = 4 << 20
+# Sorting and marking need some dozens of bytes of memory for each byte of text, so tasks get less of it at a time.
+SHARD_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
+STEP_BYTES = 1 << 18
+PART_BYTES = 1 << 18
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -130,8 +134,8 @@ def suffix_order(text: np.ndarray, ends: np.ndarray, wanted: np.ndarray, depth:
     padded = np.append(text, np.zeros(depth, np.uint8))
     keys = np.lib.stride_tricks.sliding_window_view(padded, depth)[direct]
     beyond = ends[np.searchsorted(ends, direct, "right")] - direct  # bytes that the part still has
-    for i in np.flatnonzero(beyond < depth):
-        keys[i, beyond[i] :] = 0
+    short = np.flatnonzero(beyond < depth)
+    keys[short] *= np.arange(depth) < beyond[short, None]
     direct = direct[np.argsort(np.ascontiguousarray(keys).view(f"S{depth}").ravel(), kind="stable")]
     # Second stage: go through the buckets by first byte; each suffix placed induces the one before it.
     bounds = np.searchsorted(text[direct], np.arange(257))
@@ -171,8 +175,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     """Length of the common prefix, up to ``depth``, of each suffix and the one before it; 0 for the first."""
     views = np.lib.stride_tricks.sliding_window_view(text, depth)
     out = np.zeros(len(order), np.int64)
-    for at in range(1, len(order), 100_000):
-        end = min(len(order), at + 100_000)
+    for at in range(1, len(order), 50_000):
+        end = min(len(order), at + 50_000)
         differs = views[order[at:end]] != views[order[at - 1 : end - 1]]
         out[at:end] = np.where(differs.any(axis=1), differs.argmax(axis=1), depth)
     return out
@@ -210,15 +214,33 @@ class SuffixDedup:
             if b > a:
                 mine = heads[a:b]
                 text = _gather(found.data, found.at[mine], found.count[mine] + self.window - 1)
-                columns = [B.planes(x) for x in (found.count[mine], doc[mine], start[mine])]
+                columns = [B.planes(x) for x in (found.count[mine], doc[mine], start[mine], found.key[mine].view(np.int64))]
                 messages[s] = pickle.dumps((*columns, zstandard.ZstdCompressor(level=3).compress(text.tobytes())))
         return messages, B.bit_list(flags)
 
     def answer_first(self, _: int, messages: list[bytes]) -> list[bytes]:
         """For each start in the blocks' stretches: whether its window occurs nowhere earlier."""
         read = [pickle.loads(m) for m in messages]
-        count, doc, start = (np.concatenate([B.from_planes(r[i], np.int64) for r in read]) for i in range(3))
-        text = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(r[3]) for r in read), np.uint8)
+        count, doc, start, key = (np.concatenate([B.from_planes(r[i], np.int64) for r in read]) for i in range(4))
+        text = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(r[4]) for r in read), np.uint8)
+        sizes = count + self.window - 1
+        begins, before = np.cumsum(sizes) - sizes, np.cumsum(count) - count
+        first = np.zeros(int(count.sum()), bool)
+        # Equal windows have equal anchors, so the anchors can be taken some at a time.
+        order = np.argsort(key, kind="stable")
+        new = np.ones(len(order), bool)
+        new[1:] = np.diff(key[order]) != 0
+        ahead = np.cumsum(sizes[order]) - sizes[order]
+        part = ahead[np.flatnonzero(new)][np.cumsum(new) - 1] // PART_BYTES
+        for some in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+            n = count[some]
+            places = np.repeat(before[some] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+            first[places] = self._first_starts(_gather(text, begins[some], sizes[some]), n, doc[some], start[some])
+        lengths = [int(B.from_planes(r[0], np.int64).sum()) for r in read]
+        return [B.bit_list(x) for x in np.split(first, np.cumsum(lengths)[:-1])]
+
+    def _first_starts(self, text: np.ndarray, count: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """For each start in the joined stretches: whether its window has no earlier occurrence among them."""
         sizes = count + self.window - 1
         begins = np.cumsum(sizes) - sizes
         inside = np.arange(len(text)) - np.repeat(begins, sizes)
@@ -234,8 +256,7 @@ class SuffixDedup:
         head = by[np.flatnonzero(new)][np.cumsum(new) - 1]
         first = np.zeros(len(text), bool)
         first[order[by]] = (where_doc[by] == where_doc[head]) & (where_start[by] == where_start[head])
-        lengths = [int(B.from_planes(r[0], np.int64).sum()) for r in read]
-        return [B.bit_list(x) for x in np.split(first[wanted], np.cumsum(lengths)[:-1])]
+        return first[wanted]
 
     def finish(self, rows: pa.Table, answers: dict[int, bytes], kept: bytes) -> pa.Table:
         found = self._repeated(rows, kept)
@@ -281,7 +302,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     job = SuffixDedup(window, B.text_bytes(docs))
-    blocks = B.make_blocks(docs)
+    blocks = B.make_blocks(docs, BLOCK_BYTES)
     answers = B.ask_shards(blocks, None, job.ask_anchors, _answer_repeated)
     answers = B.ask_shards(blocks, answers, job.ask_stretches, job.answer_first)
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
