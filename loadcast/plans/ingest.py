@@ -21,6 +21,7 @@ from loadcast.functions.dates import (
 )
 from loadcast.operators.fences import fence_table
 from loadcast.schema import (
+    RELAY_MP_ID,
     CATEGORY_COLUMNS,
     CURVE_FAMILIES,
     HOURS,
@@ -279,3 +280,13 @@ def approx_distinct_meters(spark: SparkSession, data_dir: str, rsd: float = 0.01
         .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("mp_id", rsd).alias("meters"))
     )
 
+
+def relay_meter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of both exports: rows of the relay id, and how many distinct load curves they hold."""
+    rows = meter_days(spark, data_dir, TRAINING_TABLE).unionByName(meter_days(spark, data_dir, HOLDOUT_TABLE))
+    curve = F.transform("load", lambda x: x + F.lit(0.0))  # makes -0.0 equal to 0.0
+    return (
+        rows.where(F.col("mp_id") == RELAY_MP_ID)
+        .groupBy("day")
+        .agg(F.count("*").alias("rows"), F.countDistinct(F.struct(curve)).alias("curves"))
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 
 # Optional session setting naming a subfolder of the shared checkpoint folder for job
-# tables (for example one per run of a timing script). Defaults to <checkpoint dir>/loadcast.
+# tables (for example one per run). Defaults to <checkpoint dir>/loadcast.
 WORK_DIR_CONF = "loadcast.workDir"
 _LOCAL_ROOT: dict[str, str] = {}
 
