@@ -218,25 +218,18 @@ def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return B.finish_blocks(blocks, answers, finish, T.StructType([*kept, T.StructField("perplexity", T.DoubleType())]))
 
 
-def trusted_documents(labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
-    """Ids of documents labelled as good, at most ``max_documents``, picked by a hash of the id."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-
-
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.2) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``accepted`` for every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``quality``; documents of quality 1 are the trusted text. The threshold of a
+    ``labels`` has ``doc_id`` and ``quality``; all documents of quality 1 are the trusted text. The threshold of a
     language is ``slack`` times the ``quantile`` of its trusted documents' perplexities, or of all trusted documents
     where it has fewer than 50. Null is a language of its own. Documents without a perplexity are accepted; so is
     everything if no document is trusted.
     """
-    trusted = trusted_documents(labels).checkpoint()
-    known = F.broadcast(trusted)  # bounded by trusted_documents
-    scored = score_perplexity(docs.select("doc_id", "lang", "text"), docs.select("doc_id", "text").join(known, "doc_id"))
-    scored = scored.checkpoint()
-    sample = scored.join(known, "doc_id").where("perplexity IS NOT NULL")
+    good = labels.where("quality = 1").select("doc_id")
+    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    scored = score_perplexity(docs.select("doc_id", "lang", "text"), trusted).checkpoint()
+    sample = scored.join(good, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     level = F.percentile_approx("perplexity", quantile, 10_000)
     overall = sample.agg(level.alias("p")).first()["p"]
     by_lang = sample.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("n"), level.alias("p"))
