@@ -83,7 +83,11 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         cuts = [min(max(k - (k + 1) * y * b / a, 0.05), k - 0.05) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
         context = F.shiftright("gram", 8)
-        totals = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
+        # Whole numbers first: sums of fractions would depend on the order of the rows.
+        sums = [F.count_if(k).alias(f"seen{i}") for i, k in enumerate((F.col("n") == 1, F.col("n") == 2, F.col("n") > 2))]
+        freed = sum(F.col(f"seen{i}") * c for i, c in enumerate(cuts))
+        totals = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), *sums)
+        totals = totals.select("context", "total", freed.alias("freed"))
         rows = level.select("gram", context.alias("context"), (F.col("n") - cut).alias("left")).join(totals, "context")
         if lower is None:
             below = F.lit(1 / 256)
@@ -230,9 +234,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995
     trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
     scored = score_perplexity(docs.select("doc_id", "lang", "text"), trusted).checkpoint()
     sample = scored.join(good, "doc_id", "left_semi").where("perplexity IS NOT NULL")
-    level = F.percentile_approx("perplexity", quantile, 10_000)
-    overall = sample.agg(level.alias("p")).first()["p"]
-    by_lang = sample.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("n"), level.alias("p"))
+    # Exact quantiles of rounded logarithms: few distinct values, and the same result in whatever order rows come.
+    steps = sample.groupBy("lang", F.round(F.log("perplexity"), 3).alias("log_p")).agg(F.count("*").alias("n")).checkpoint()
+    level = F.exp(F.percentile("log_p", quantile, F.col("n")))
+    overall = steps.agg(level.alias("p")).first()["p"]
+    by_lang = steps.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n"), level.alias("p"))
     limit = F.coalesce(F.when(F.col("n") >= 50, F.col("p")), F.lit(overall).cast("double")) * slack
     return (
         scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
