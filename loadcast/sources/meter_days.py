@@ -8,8 +8,9 @@ reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.functions.curves import pack_curve
 from loadcast.functions.dates import day_reject_reason, parse_day
@@ -41,10 +42,29 @@ def read_raw(spark: SparkSession, path: str, feed: bool = False) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _strict(field: T.StructField) -> Column:
+    """A text column as the declared type; text that isn't of that type fails the job instead of becoming null."""
+    text = F.col(field.name)
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {field.name}: "), text)).cast(field.dataType)
+    return F.coalesce(text.try_cast(field.dataType), F.when(text.isNotNull(), failure)).alias(field.name)
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A raw export delivered as CSV with a header, read with the declared schema (no inference)."""
+    """A raw export delivered as CSV, one file or a folder, with its columns in any order.
+
+    Columns are matched by header name and others are ignored. A missing column, files whose headers differ, a
+    row without a meter id and values of the wrong type are errors.
+    """
     tune_for_wide_rows(spark)
-    return spark.read.schema(RAW_METER_DAY_SCHEMA).option("header", True).csv(path)
+    reader = spark.read.option("header", True)
+    names = reader.csv(path).columns
+    missing = [c for c in RAW_METER_DAY_SCHEMA.names if c not in names]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    texts = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])).option("enforceSchema", False).csv(path)
+    meter, *others = [_strict(f) for f in RAW_METER_DAY_SCHEMA]
+    known = F.coalesce(meter, F.raise_error(F.lit("a row has no mp_id")).cast("long")).alias("mp_id")
+    return texts.select(known, *others)
 
 
 def read_feature_levels(spark: SparkSession, path: str) -> DataFrame:
