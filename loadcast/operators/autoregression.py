@@ -32,13 +32,14 @@ def _fit(grouped) -> DataFrame:
         F.avg("y").alias("my"),
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
+        (F.min("x") < F.max("x")).alias("varied"),
     )
 
 
 def _pooled_fit(pairs: DataFrame) -> DataFrame:
     return _fit(pairs.groupBy("hour")).select(
         "hour",
-        F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0)).alias("p_phi"),
+        F.when(F.col("varied"), F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0)).alias("p_phi"),
         "mx",
         "my",
     ).select("hour", "p_phi", (F.col("my") - F.col("p_phi") * F.col("mx")).alias("p_c"))
@@ -55,7 +56,7 @@ def fit_ar1(timeline: DataFrame, min_pairs: int = 3, hours: int = HOURS) -> Data
     per_meter = _fit(pairs.groupBy("mp_id", "hour"))
     pooled = _pooled_fit(pairs)
     own_phi = F.col("cxy") / F.col("vx")
-    usable = (F.col("n") >= min_pairs) & (F.col("vx") > 0)
+    usable = (F.col("n") >= min_pairs) & F.col("varied")
     # One pooled row per hour (24 rows): a bounded broadcast.
     return per_meter.join(F.broadcast(pooled), "hour").select(
         "mp_id",

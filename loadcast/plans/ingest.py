@@ -36,6 +36,7 @@ from loadcast.sources.meter_days import (
     quarantined_rows,
     read_feature_levels,
     read_raw,
+    read_raw_csv,
     read_typed,
     table_path,
     type_rows,
@@ -49,12 +50,20 @@ def ingest_export(spark: SparkSession, data_dir: str, table: str = TRAINING_TABL
 
     Both outputs replace earlier ones. Returns the written valid table.
     """
-    typed = type_rows(read_raw(spark, table_path(data_dir, table)))
-    valid_path = work_path(spark, data_dir, "typed", table)
-    quarantine_path = work_path(spark, data_dir, "quarantine", table)
+    raw = read_raw(spark, table_path(data_dir, table))
+    return _split_and_write(raw, work_path(spark, data_dir, "typed", table), work_path(spark, data_dir, "quarantine", table))
+
+
+def _split_and_write(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+    typed = type_rows(raw)
     write_typed(valid_rows(typed), valid_path)
     quarantined_rows(typed).write.mode("overwrite").parquet(quarantine_path)
-    return read_typed(spark, valid_path)
+    return read_typed(raw.sparkSession, valid_path)
+
+
+def import_csv_export(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
+    """An export delivered as CSV, typed like the Parquet ones; writes ``typed`` and ``quarantine`` below ``target``."""
+    return _split_and_write(read_raw_csv(spark, csv_path), f"{target}/typed", f"{target}/quarantine")
 
 
 def ingest_meter_days(spark: SparkSession, data_dir: str) -> DataFrame:

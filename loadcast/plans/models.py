@@ -17,6 +17,7 @@ from loadcast.functions.curves import unpack_curve
 from loadcast.operators import models as mdl
 from loadcast.operators import timeline as tl
 from loadcast.operators.autoregression import fit_ar1, forecast_ar1, pooled_ar1
+from loadcast.operators.cleaning import clean_noise as clean_rows
 from loadcast.operators.cleaning import repair_input
 from loadcast.operators.metrics import hourly_metrics
 from loadcast.plans.prepare import (
@@ -414,3 +415,16 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = tl.daily_timeline(repair_input(meter_days(spark, data_dir, TRAINING_TABLE)))
     scored = forecast_ar1(prepared_holdout(spark, data_dir), fit_ar1(timeline), pooled=pooled_ar1(timeline))
     return hourly_metrics(scored, {"arima": ("tload", "arima_tload")}).select("family", "hour", "rows", "rmse", "mae")
+
+
+def arima_hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tomorrow's 24 hourly loads per meter from its latest repaired day, by the autoregressive family.
+
+    Fitted on the timeline of the cleaned training export. A meter whose value of an hour never changed there, or
+    that is new, takes the pooled fit of the hour.
+    """
+    timeline = tl.daily_timeline(clean_rows(meter_days(spark, data_dir, TRAINING_TABLE))[0])
+    rows = forecast_rows(meter_days(spark, data_dir, HOLDOUT_TABLE), training_state(spark, data_dir))
+    scored = forecast_ar1(rows, fit_ar1(timeline, min_pairs=2), pooled=pooled_ar1(timeline))
+    hourly = scored.select("mp_id", F.date_add("day", 1).alias("forecast_day"), F.posexplode("arima_tload").alias("hour", "load_forecast"))
+    return hourly.select("mp_id", "forecast_day", "hour", "load_forecast")

@@ -52,13 +52,14 @@ def _strict(field: T.StructField) -> Column:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw export delivered as CSV, one file or a folder, with its columns in any order.
 
-    Columns are matched by header name and others are ignored. A missing column, files whose headers differ, a
+    Columns are matched by header name, in either case, and others are ignored. A missing column, files whose headers differ, a
     row without a meter id and values of the wrong type are errors.
     """
     tune_for_wide_rows(spark)
     reader = spark.read.option("header", True)
     names = reader.csv(path).columns
-    missing = [c for c in RAW_METER_DAY_SCHEMA.names if c not in names]
+    found = {c.lower() for c in names}
+    missing = [c for c in RAW_METER_DAY_SCHEMA.names if c not in found]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     texts = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])).option("enforceSchema", False).csv(path)

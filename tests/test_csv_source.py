@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loadcast.plans.ingest import import_csv_export
 from loadcast.sources.meter_days import ingest, read_raw, read_raw_csv, table_path
 
 
@@ -24,6 +25,15 @@ def test_columns_in_any_order(spark, export, scratch):
     assert back.exceptAll(want).count() == want.exceptAll(back).count() == 0
 
 
+def test_import_sets_invalid_days_aside(spark, export, scratch):
+    invalid = export.limit(2).withColumn("stat_cycle", F.lit("2021/2/30"))
+    upper = export.union(invalid).withColumnRenamed("load0", "LOAD0")
+    valid = import_csv_export(spark, written(upper, f"{scratch}/export"), scratch)
+    want = ingest(export)
+    assert valid.exceptAll(want).count() == want.exceptAll(valid).count() == 0
+    assert spark.read.parquet(f"{scratch}/quarantine").where("stat_cycle = '2021/2/30'").count() >= 2
+
+
 def test_missing_column(spark, export, scratch):
     with pytest.raises(ValueError, match="load7"):
         read_raw_csv(spark, written(export.drop("load7"), f"{scratch}/missing"))

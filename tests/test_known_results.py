@@ -28,6 +28,15 @@ def test_new_meter_takes_the_pooled_fit(spark):
     assert got[0] == pytest.approx(c + phi * 12.0) and got[0] > 9
 
 
+def test_two_pairs_fit_a_line_and_a_constant_meter_takes_the_pooled_fit(spark):
+    curves = {1: [1.0, 3.0, 7.0], 2: [0.1, 0.1, 0.1]}  # the first follows y = 1 + 2x
+    history = spark.createDataFrame(
+        [(m, f"2021-01-0{d}", [v] * 24) for m, c in curves.items() for d, v in enumerate(c, 1)], "mp_id long, day string, curve array<double>"
+    ).withColumn("day", F.to_date("day"))
+    fits = {r.mp_id: (r.c, r.phi) for r in fit_ar1(history, min_pairs=2).where("hour = 5").collect()}
+    assert fits[1] == pytest.approx((1.0, 2.0)) and fits[2] == pytest.approx(pooled_ar1(history)[5])
+
+
 def test_models_are_keyed_to_training_tables_only(spark, tmp_path):
     for name in ("meter_days.parquet", "feature_levels.parquet"):
         (tmp_path / name).mkdir()
