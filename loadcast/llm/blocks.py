@@ -19,6 +19,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.llm.words import U64
 
@@ -67,6 +68,31 @@ def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
     return docs.mapInArrow(run, "block bigint, rows binary").repartition(partitions, "block")
 
 
+def pick_texts(blocks: DataFrame, ids: DataFrame) -> DataFrame:
+    """The column ``text`` of the rows of ``blocks`` whose id is in the only column of ``ids``.
+
+    Only ids and row numbers are shuffled for it; the texts stay in their blocks.
+    """
+    name = ids.columns[0]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch["block"], batch["rows"], strict=True):
+                found = _unpacked(data.as_py())[name].combine_chunks()
+                at = np.arange(len(found))
+                columns = [pa.array(np.full(len(found), block.as_py())), pa.array(at), found]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "at", name])
+
+    def pick(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"text": pa.array([], pa.string())})
+        return _unpacked(left["rows"][0].as_py()).select(["text"]).take(right["at"])
+
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("at", T.LongType()), ids.schema[0]])
+    wanted = blocks.mapInArrow(places, schema).join(ids, name, "left_semi").select("block", "at")
+    return blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(pick, "text string")
+
+
 def ask_shards(
     blocks: DataFrame, answers: DataFrame | None, ask: Ask, answer: Answer, given: DataFrame | None = None
 ) -> DataFrame:

@@ -202,26 +202,32 @@ class Scorer:
         return np.where(count > 0, np.exp(-total / np.maximum(count, 1)), np.nan)
 
 
-def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with ``perplexity`` under a model of the texts of ``trusted``.
+def score_blocks(blocks: DataFrame, schema: T.StructType, text_bytes: int, counts: DataFrame) -> DataFrame:
+    """The rows packed in ``blocks``, which have ``schema``, with ``perplexity`` in place of ``text``.
 
-    Null, empty and very short texts (under five bytes) have none (null). An existing column with the name is replaced.
+    ``counts`` has the n-grams of the trusted text, ``text_bytes`` is the size of the texts to score.
     """
-    checkpoint_root(docs.sparkSession)  # makes sure that a checkpoint folder is set
-    docs = docs.drop("perplexity")
-    scorer = Scorer(B.text_bytes(docs))
-    blocks = B.make_blocks(docs)
-    model = scorer.model_messages(kneser_ney(count_grams(trusted)))
-    answers = B.ask_shards(blocks, None, scorer.ask, scorer.answer, given=model)
+    scorer = Scorer(text_bytes)
+    answers = B.ask_shards(blocks, None, scorer.ask, scorer.answer, given=scorer.model_messages(kneser_ney(counts)))
 
     def finish(rows: pa.Table, got: dict[int, bytes], kept: bytes) -> pa.Table:
         values = scorer.perplexity(rows["text"].combine_chunks(), got)
         return rows.drop_columns(["text"]).append_column("perplexity", pa.array(values, pa.float64(), from_pandas=True))
 
-    kept = [f for f in docs.schema if f.name != "text"]
+    kept = [f for f in schema if f.name != "text"]
     return B.finish_blocks(blocks, answers, finish, T.StructType([*kept, T.StructField("perplexity", T.DoubleType())]))
 
 
+def score_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` with ``perplexity`` under a model of the texts of ``trusted``.
+
+    Null, empty and very short texts (under five bytes) have none (null). An existing column with the name is replaced.
+    """
+    checkpoint_root(docs.sparkSession)  # makes sure that a checkpoint folder is set
+    docs = docs.drop("perplexity")
+    return score_blocks(B.make_blocks(docs), docs.schema, B.text_bytes(docs), count_grams(trusted))
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.2) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``accepted`` for every row of ``docs``.
 
@@ -231,8 +237,12 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995
     everything if no document is trusted.
     """
     good = labels.where("quality = 1").select("doc_id")
-    trusted = docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
-    scored = score_perplexity(docs.select("doc_id", "lang", "text"), trusted).checkpoint()
+    checkpoint_root(docs.sparkSession)  # makes sure that a checkpoint folder is set
+    docs = docs.select("doc_id", "lang", "text")
+    # Texts are only ever shuffled as compressed blocks: once to count the trusted ones, once to score them all.
+    blocks = B.make_blocks(docs)
+    counts = count_grams(B.pick_texts(blocks, good))
+    scored = score_blocks(blocks, docs.schema, B.text_bytes(docs), counts).checkpoint()
     sample = scored.join(good, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     # Exact quantiles of rounded logarithms: few distinct values, and the same result in whatever order rows come.
     steps = sample.groupBy("lang", F.round(F.log("perplexity"), 3).alias("log_p")).agg(F.count("*").alias("n")).checkpoint()
