@@ -10,18 +10,21 @@ rounds of a job, and both blocks and shards are small enough for a task, however
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.llm.words import U64
+from loadcast.session import checkpoint_root
 
 BLOCK_BYTES = 8 << 20
 MESSAGES = "shard bigint, block bigint, message binary"
@@ -47,7 +50,7 @@ def _unpacked(blob: bytes) -> pa.Table:
     return pa.ipc.open_stream(blob).read_all().combine_chunks()
 
 
-def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
+def _pack_rows(docs: DataFrame, size: int) -> DataFrame:
     """``docs`` as rows of ``block`` and ``rows``; a block has at most ``size`` bytes, or a single row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +66,34 @@ def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
                 )
                 number, at = number + 1, at + n
 
-    # As many partitions as Spark deals the answers to, so that the blocks stay where they are in later rounds.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.mapInArrow(run, "block bigint, rows binary").repartition(partitions, "block")
+    return docs.mapInArrow(run, "block bigint, rows binary")
+
+
+def _partitions(spark: SparkSession) -> int:
+    """As many as Spark deals the answers to, so that the blocks stay where they are in later rounds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` in blocks, for rounds that are parts of one job."""
+    return _pack_rows(docs, size).repartition(_partitions(docs.sparkSession), "block")
+
+
+@contextmanager
+def stored_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> Iterator[DataFrame]:
+    """``docs`` in blocks, for several jobs: a bucketed table below the checkpoint folder.
+
+    Its buckets meet the answers without a shuffle of the texts. The table has a name in the catalog only
+    within the ``with`` statement, so results must be written or checkpointed in there.
+    """
+    spark = docs.sparkSession
+    name = f"blocks_{uuid.uuid4().hex}"
+    writer = _pack_rows(docs, size).write.option("path", f"{checkpoint_root(spark)}/{name}")
+    writer.bucketBy(_partitions(spark), "block").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def pick_texts(blocks: DataFrame, ids: DataFrame) -> DataFrame:

@@ -237,12 +237,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995
     everything if no document is trusted.
     """
     good = labels.where("quality = 1").select("doc_id")
-    checkpoint_root(docs.sparkSession)  # makes sure that a checkpoint folder is set
     docs = docs.select("doc_id", "lang", "text")
-    # Texts are only ever shuffled as compressed blocks: once to count the trusted ones, once to score them all.
-    blocks = B.make_blocks(docs)
-    counts = count_grams(B.pick_texts(blocks, good))
-    scored = score_blocks(blocks, docs.schema, B.text_bytes(docs), counts).checkpoint()
+    with B.stored_blocks(docs) as blocks:
+        counts = count_grams(B.pick_texts(blocks, good))
+        scored = score_blocks(blocks, docs.schema, B.text_bytes(docs), counts).checkpoint()
     sample = scored.join(good, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     # Exact quantiles of rounded logarithms: few distinct values, and the same result in whatever order rows come.
     steps = sample.groupBy("lang", F.round(F.log("perplexity"), 3).alias("log_p")).agg(F.count("*").alias("n")).checkpoint()
