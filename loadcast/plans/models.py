@@ -31,7 +31,7 @@ from loadcast.plans.prepare import (
     vocabulary_levels,
 )
 from loadcast.schema import HOURS
-from loadcast.session import path_exists, training_path, work_path, write_by_day
+from loadcast.session import checkpoint_root, path_exists, training_path, work_path, write_by_day
 from loadcast.sources.meter_days import HOLDOUT_TABLE, TRAINING_TABLE, meter_days
 
 FIT_THREADS = 16
@@ -329,7 +329,8 @@ def long_forecasts(scored: DataFrame) -> DataFrame:
 
 def forecast_rows(rows: DataFrame, state: PreparationState) -> DataFrame:
     """Prepared rows whose only nulls are labels, on each meter's latest such day."""
-    ready = prepare_rows(rows, state, require_labels=False)
+    checkpoint_root(rows.sparkSession)  # makes sure that a checkpoint folder is set
+    ready = prepare_rows(rows, state, require_labels=False).checkpoint()
     latest = ready.groupBy("mp_id").agg(F.max("day").alias("day"))
     return ready.join(latest, ["mp_id", "day"], "left_semi")
 
@@ -423,8 +424,8 @@ def arima_hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     Fitted on the timeline of the cleaned training export. A meter whose value of an hour never changed there, or
     that is new, takes the pooled fit of the hour.
     """
-    timeline = tl.daily_timeline(clean_rows(meter_days(spark, data_dir, TRAINING_TABLE))[0])
     rows = forecast_rows(meter_days(spark, data_dir, HOLDOUT_TABLE), training_state(spark, data_dir))
+    timeline = tl.daily_timeline(clean_rows(meter_days(spark, data_dir, TRAINING_TABLE))[0]).checkpoint()
     scored = forecast_ar1(rows, fit_ar1(timeline, min_pairs=2), pooled=pooled_ar1(timeline))
     hourly = scored.select("mp_id", F.date_add("day", 1).alias("forecast_day"), F.posexplode("arima_tload").alias("hour", "load_forecast"))
     return hourly.select("mp_id", "forecast_day", "hour", "load_forecast")
