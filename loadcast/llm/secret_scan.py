@@ -1,14 +1,15 @@
 """Find credentials in documents.
 
 Known shapes (assignments to password-like names, access key ids, long hexadecimal strings) are
-matched as patterns. Beyond those, strings near sensitive words are judged by their novelty: the bytes
-that a string adds to the compressed size of its surroundings, with a Zstandard dictionary of common
-identifiers. Names, paths and words compress well there; random keys don't.
+matched as patterns. Beyond those, strings near sensitive words, and strings right beside a credential, are
+judged by their novelty: the bytes that a string adds to the compressed size of its surroundings, with a
+Zstandard dictionary of common identifiers. Names, paths and words compress well there; random keys don't.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 import zstandard
@@ -32,6 +33,12 @@ SENSITIVE = (
 )
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@%^-]{16,}")
+MIN_CANDIDATE = 16
+
+# Keys are often wrapped into lines of one length (64 or more); the last line can be too short for a candidate.
+MIN_WRAPPED = 60
+BETWEEN_LINES = re.compile(r"(?:\\[nr]|\W)*")
+LAST_LINE = re.compile(r"""(?:\r?\n[ \t]*|(?:\\r)?\\n)((?:[A-Za-z0-9+/=]{4}){1,3})(?=[ \t\r]*(?:[\n\\"']|\Z))""")
 
 # Common words of code and configuration, which prime the compressor.
 IDENTIFIERS = (
@@ -68,6 +75,53 @@ class Novelty:
         return (self.size(around + text[start:end]) - self.size(around)) / (end - start)
 
 
+def strings_to_judge(text: str, near: int) -> list[tuple[int, int, bool]]:
+    """(start, end, whether a sensitive word is near) of each long string; a word that one contains divides it."""
+    words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
+    ends = [b for _, b in words]
+    out = []
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        k = bisect_right(ends, start)
+        after = k > 0 and start <= ends[k - 1] + near
+        if after or k == len(words) or words[k][0] >= end:
+            out.append((start, end, after or (k < len(words) and words[k][0] <= end + near)))
+        else:
+            parts = ((start, words[k][0]), (words[k][1], end))
+            out += [(a, b, True) for a, b in parts if b - a >= MIN_CANDIDATE]
+    return out
+
+
+def novel_spans(
+    text: str, novelty: Novelty, min_novelty: float, near: int, known: list[tuple[int, int]]
+) -> list[tuple[int, int]]:
+    """Strings that are random enough, near a sensitive word or right beside another credential; ``known`` are left out."""
+    strings = strings_to_judge(text, near)
+    todo = [(i, False) for i, s in enumerate(strings) if s[2]]
+    tried, taken, out = set(), set(), []
+    while todo:
+        i, sure = todo.pop()
+        if i in taken or (i in tried and not sure):
+            continue
+        tried.add(i)
+        start, end, _ = strings[i]
+        if not any(a < end and start < b for a, b in known):
+            string = text[start:end]
+            mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
+            if not sure and not (mixed and novelty(text, start, end) >= min_novelty):
+                continue
+            out.append((start, end))
+        taken.add(i)
+        for k in (i - 1, i + 1):
+            if 0 <= k < len(strings) and k not in taken:
+                other = strings[k]
+                if BETWEEN_LINES.fullmatch(text, min(end, other[1]), max(start, other[0])):
+                    todo.append((k, other[1] - other[0] == end - start >= MIN_WRAPPED))
+        if end - start >= MIN_WRAPPED and (last := LAST_LINE.match(text, end)):
+            out.append(last.span(1))
+    return out
+
+
 def find_spans(text: str, novelty: Novelty, min_novelty: float = 0.7, near: int = 80) -> list[tuple[int, int, int, int]]:
     """(start, end, number of the kind, start of the value) in order, in code points, ends exclusive."""
     found = []
@@ -78,17 +132,7 @@ def find_spans(text: str, novelty: Novelty, min_novelty: float = 0.7, near: int
         found += [(*m.span(), 1, m.start()) for m in ACCESS.finditer(text)]
     found += [(*m.span(), 2, m.start()) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE):
-        taken = sorted((a, b) for a, b, _, _ in found)
-        done = 0
-        for word in SENSITIVE_WORD.finditer(text):
-            for m in CANDIDATE.finditer(text, max(done, word.end())):
-                if m.start() > word.end() + near:
-                    break
-                done = m.end()
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                if mixed and not any(a < m.end() and m.start() < b for a, b in taken):
-                    if novelty(text, *m.span()) >= min_novelty:
-                        found.append((*m.span(), 3, m.start()))
+        found += [(a, b, 3, a) for a, b in novel_spans(text, novelty, min_novelty, near, [x[:2] for x in found])]
     return sorted(found, key=lambda x: (x[0], x[2]))
 
 
