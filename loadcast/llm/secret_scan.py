@@ -21,6 +21,12 @@ from loadcast.llm.words import map_text
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
+# What an assigned value has beyond the characters of ASSIGN: all up to its closing quote, or else up to a separator.
+REST_OF_VALUE = {
+    '"': re.compile(r'(?:\\.|[^"\\\n])*(?=")'),
+    "'": re.compile(r"(?:\\.|[^'\\\n])*(?=')"),
+    "": re.compile(r"""[^\s"'`<>()\[\]{},;&|\\]*"""),
+}
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -75,6 +81,12 @@ class Novelty:
         return (self.size(around + text[start:end]) - self.size(around)) / (end - start)
 
 
+def end_of_value(text: str, start: int, end: int) -> int:
+    """Where the assigned value at ``start`` really ends, if its pattern stopped at ``end``."""
+    quote = text[start - 1] if text[start - 1] in "\"'" else ""
+    return (REST_OF_VALUE[quote].match(text, end) or REST_OF_VALUE[""].match(text, end)).end()
+
+
 def strings_to_judge(text: str, near: int) -> list[tuple[int, int, bool]]:
     """(start, end, whether a sensitive word is near) of each long string; a word that one contains divides it."""
     words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
@@ -95,7 +107,16 @@ def strings_to_judge(text: str, near: int) -> list[tuple[int, int, bool]]:
 def novel_spans(
     text: str, novelty: Novelty, min_novelty: float, near: int, known: list[tuple[int, int]]
 ) -> list[tuple[int, int]]:
-    """Strings that are random enough, near a sensitive word or right beside another credential; ``known`` are left out."""
+    """Strings that are random enough, near a sensitive word or right beside another credential.
+
+    Those wholly inside the spans ``known`` are left out.
+    """
+    covered: list[tuple[int, int]] = []
+    for a, b in sorted(known):
+        if covered and a <= covered[-1][1]:
+            a, b = covered[-1][0], max(b, covered.pop()[1])
+        covered.append((a, b))
+    begins = [a for a, _ in covered]
     strings = strings_to_judge(text, near)
     todo = [(i, False) for i, s in enumerate(strings) if s[2]]
     tried, taken, out = set(), set(), []
@@ -105,7 +126,8 @@ def novel_spans(
             continue
         tried.add(i)
         start, end, _ = strings[i]
-        if not any(a < end and start < b for a, b in known):
+        k = bisect_right(begins, start) - 1
+        if k < 0 or end > covered[k][1]:
             string = text[start:end]
             mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
             if not sure and not (mixed and novelty(text, start, end) >= min_novelty):
@@ -131,6 +153,7 @@ def find_spans(text: str, novelty: Novelty, min_novelty: float = 0.7, near: int
     if "AKIA" in text:
         found += [(*m.span(), 1, m.start()) for m in ACCESS.finditer(text)]
     found += [(*m.span(), 2, m.start()) for m in HEX.finditer(text)]
+    found += [(value, end, 3, value) for _, b, k, value in found if k == 0 and (end := end_of_value(text, value, b)) > b]
     if any(word in lower for word in SENSITIVE):
         found += [(a, b, 3, a) for a, b in novel_spans(text, novelty, min_novelty, near, [x[:2] for x in found])]
     return sorted(found, key=lambda x: (x[0], x[2]))
