@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.license_texts import LICENSES
+from loadcast.llm.license_texts import known_licenses
 
 # Spellings that licence texts use for the same word, after lower-casing and removal of punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -113,5 +113,5 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences and licence notices in every row of ``documents``."""
-    licenses = spark.createDataFrame(sorted(LICENSES.items()), "license_id string, text string")
+    licenses = spark.createDataFrame(known_licenses(), "license_id string, text string")
     return scan_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), licenses)

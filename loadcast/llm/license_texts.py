@@ -1,4 +1,6 @@
-"""Public licence texts and the usual one-line notices, by SPDX identifier. Copyright lines are left out."""
+"""Public licence texts and the usual notices, by SPDX identifier. Longer texts are files in the folder ``licenses``."""
+
+from importlib.resources import files
 
 LICENSES = {
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -67,3 +69,113 @@ required.
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+LICENSES |= {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in files("loadcast.llm").joinpath("licenses").iterdir()
+    if file.name.endswith(".txt")
+}
+
+# First lines that some copies of a licence have and others don't.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License"),
+    "Zlib": ("zlib License", "The zlib License"),
+    "Unlicense": ("The Unlicense",),
+}
+# What follows are instructions for authors, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# The Free Software Foundation has moved; each address stands in copies of its older licences.
+ADDRESSES = (
+    ("51 Franklin Street, Fifth Floor", "02110-1301"),
+    ("59 Temple Place, Suite 330", "02111-1307"),
+)
+
+# Names that notices use for a licence; case and punctuation don't count.
+NAMES = {
+    "0BSD": ("BSD Zero Clause License", "0BSD License"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "GNU AGPLv3", "AGPLv3"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"),
+    "Artistic-2.0": ("Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPLv2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPLv3", "GPLv3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"),
+    "OFL-1.1": ("SIL Open Font License, Version 1.1", "SIL Open Font License 1.1"),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _terms, _name in CREATIVE_COMMONS.items():
+    NAMES[f"CC-{_terms}-4.0"] = (
+        f"CC {_terms} 4.0", f"Creative Commons {_name} 4.0 International License", f"Creative Commons {_name} 4.0 License",
+    )
+SUBJECTS = ("", "This work is ", "This project is ", "This software is ", "This program is ", "This file is ", "This code is ")
+VERBS = ("licensed", "released", "distributed", "available", "made available")
+
+GNU_GRANT = (
+    "This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+    "by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+GRANTS = [
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+        "the License. You may obtain a copy of the License at",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    *[
+        (f"{short}-{version}" + ".0" * ("." not in version), GNU_GRANT.format(thing=thing, name=name, version=version))
+        for thing in ("program", "library", "file", "software")
+        for short, name, versions in (
+            ("GPL", "General Public License", ("2", "3")),
+            ("LGPL", "Lesser General Public License", ("2.1", "3")),
+            ("AGPL", "Affero General Public License", ("3",)),
+        )
+        for version in versions
+    ],
+]
+
+
+def known_licenses() -> list[tuple[str, str]]:
+    """(identifier, text) of all licences and notices, in each of their usual forms."""
+    out = set(LICENSES.items())
+    for name, text in LICENSES.items():
+        headings = HEADINGS.get(name, ())
+        body = text.removeprefix(headings[0]) if headings else text
+        out |= {(name, f"{heading}\n\n{body}") for heading in ("", *headings)}
+    for name, text in list(out):
+        if END_OF_TERMS in text:
+            out.add((name, text[: text.index(END_OF_TERMS)]))
+            out.add((name, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]))
+    (street, code), *others = ADDRESSES
+    out |= {(n, t.replace(street, s).replace(code, c)) for n, t in out if street in t for s, c in others}
+    for name, usual in NAMES.items():
+        out |= {(f"{name} notice", f"{s}{v} under {the}{u}") for s in SUBJECTS for v in VERBS for the in ("", "the ", "a ") for u in usual}
+    out |= {(f"{name} notice", text) for name, text in GRANTS}
+    identifiers = {name for name in (*LICENSES, *NAMES) if not name.endswith(" notice")}
+    for name in identifiers:
+        gnu = ("-only", "-or-later") if name.startswith(("GPL", "LGPL", "AGPL", "GFDL")) else ()
+        out |= {(f"{name} notice", f"SPDX-License-Identifier: {name}{end}") for end in ("", "+", *gnu)}
+    return sorted(out)
