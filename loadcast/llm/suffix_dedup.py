@@ -1,8 +1,8 @@
 """Remove byte strings of a given length that occur earlier in the corpus, by suffix arrays.
 
 Every window of 100 bytes is dealt out by its anchor, the 32 bytes in it with the least hash, so that equal
-windows meet in one shard wherever they stand. Stretches whose anchor is unique in the corpus end there. For the
-others, each shard builds a suffix array over the stretches in two stages: only suffixes smaller than their
+windows meet in one shard wherever they stand. Stretches whose anchor is unique in the corpus end there. Those whose
+anchor is too common for one shard, such as a footer, are cut into single windows, each dealt out by its own hash. Each shard builds a suffix array over the stretches in two stages: only suffixes smaller than their
 successors are sorted directly, all others follow by scanning the buckets in order. Neighbours with a common
 prefix of 100 bytes are equal windows, of which the earliest stays.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.llm import blocks as B
-from loadcast.llm.repeated_passages import _answer_repeated, _answered
+from loadcast.llm.repeated_passages import _answered
 from loadcast.llm.words import BYTE_VALUES, BYTES, U64, WORDS_AGAIN, text_slices
 
 ANCHOR = 32
@@ -74,6 +74,19 @@ class Stretches:
     def select(self, flags: np.ndarray) -> None:
         self.at, self.count, self.key = self.at[flags], self.count[flags], self.key[flags]
 
+    def cut(self, flags: np.ndarray) -> None:
+        """Make each window of the flagged stretches a stretch of its own, with the hash of its bytes as the key."""
+        parts = np.where(flags, self.count, 1)
+        inside = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
+        self.at, self.key = np.repeat(self.at, parts) + inside, np.repeat(self.key, parts)
+        self.count = np.repeat(np.where(flags, 1, self.count), parts)
+        single = np.flatnonzero(np.repeat(flags, parts))
+        for step in range(0, len(self.data), STEP_BYTES):
+            some = single[(self.at[single] >= step) & (self.at[single] < step + STEP_BYTES)]
+            if len(some):
+                hashes = BYTES.windows(BYTE_VALUES[self.data[step : step + STEP_BYTES + self.window - 1]], self.window)
+                self.key[some] = hashes[self.at[some] - step]
+
     def distinct(self, doc_ids) -> tuple[np.ndarray, ...]:
         """The first occurrence in the block of each distinct stretch, sorted by key.
 
@@ -186,6 +199,7 @@ class SuffixDedup:
     def __init__(self, window: int, total_bytes: int):
         self.window = window
         self.shards = 1 + total_bytes // SHARD_BYTES
+        self.most = SHARD_BYTES // (2 * window - ANCHOR)  # stretches of one anchor that fill a shard
         self.bits = min(63, max(24, int(total_bytes // 16).bit_length() + 12))
 
     def _keys(self, found: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,18 +209,29 @@ class SuffixDedup:
         keys, _, counts = self._keys(Stretches(rows["text"].combine_chunks(), self.window))
         bounds = B.split_keys(keys, self.bits, self.shards)
         parts = [(s, slice(a, b)) for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
-        return {s: B.key_message(keys[p], counts[p] > 1) for s, p in parts}, b""
-
-    def _repeated(self, rows: pa.Table, flags: bytes) -> Stretches:
-        found = Stretches(rows["text"].combine_chunks(), self.window)
-        found.select(B.read_bits(flags, len(found.key)))
+        return {s: B.key_message(keys[p], np.minimum(counts[p], 65_535).astype(np.uint16)) for s, p in parts}, b""
+
+    def answer_anchors(self, _: int, messages: list[bytes]) -> list[bytes]:
+        """For each block's anchors: whether each has several stretches anywhere, then whether it has too many."""
+        read = [B.read_key_message(m) for m in messages]
+        _, which = np.unique(np.concatenate([keys for keys, _ in read]), return_inverse=True)
+        count = np.bincount(which, np.concatenate([n for _, n in read]))[which]
+        parts = np.split(count, np.cumsum([len(keys) for keys, _ in read])[:-1])
+        return [B.bit_list(np.concatenate([n > 1, n > self.most])) for n in parts]
+
+    def _repeated(self, found: Stretches, flags: np.ndarray) -> Stretches:
+        """The stretches that ``flags`` has as repeated in its first row, cut where it has them as too common."""
+        found.select(flags[0])
+        found.cut(flags[1][flags[0]])
         return found
 
     def ask_stretches(self, rows: pa.Table, answers: dict[int, bytes], kept: bytes) -> tuple[dict[int, bytes], bytes]:
         found = Stretches(rows["text"].combine_chunks(), self.window)
         keys, which, _ = self._keys(found)
-        flags = _answered(answers, B.split_keys(keys, self.bits, self.shards))[which]
-        found.select(flags)
+        sizes = np.diff(B.split_keys(keys, self.bits, self.shards))
+        known = [B.read_bits(answers[s], 2 * n).reshape(2, n) for s, n in enumerate(sizes) if n]
+        flags = np.concatenate([np.zeros((2, 0), bool), *known], axis=1)[:, which]
+        self._repeated(found, flags)
         _, _, _, heads, doc, start = found.distinct(rows["doc_id"])
         bounds = B.split_keys(found.key[heads], 64, self.shards)
         messages = {}
@@ -259,7 +284,8 @@ class SuffixDedup:
         return first[wanted]
 
     def finish(self, rows: pa.Table, answers: dict[int, bytes], kept: bytes) -> pa.Table:
-        found = self._repeated(rows, kept)
+        found = Stretches(rows["text"].combine_chunks(), self.window)
+        found = self._repeated(found, B.read_bits(kept, 2 * len(found.key)).reshape(2, -1))
         order, group, leads, heads, _, _ = found.distinct(rows["doc_id"])
         count = found.count[heads]
         bounds = np.append(0, np.cumsum(count))[B.split_keys(found.key[heads], 64, self.shards)]
@@ -303,7 +329,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     job = SuffixDedup(window, B.text_bytes(docs))
     blocks = B.make_blocks(docs, BLOCK_BYTES)
-    answers = B.ask_shards(blocks, None, job.ask_anchors, _answer_repeated)
+    answers = B.ask_shards(blocks, None, job.ask_anchors, job.answer_anchors)
     answers = B.ask_shards(blocks, answers, job.ask_stretches, job.answer_first)
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     kept = [f for f in docs.schema if f.name != "text"]
