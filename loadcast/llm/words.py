@@ -161,15 +161,17 @@ def map_text(
     new = T.StructType.fromDDL(added)
     kept = [f for f in docs.schema if f.name not in new.names]
     names = [f.name for f in kept]
-    inputs = [docs[c].alias(f"_input_{i}") for i, c in enumerate([column, *also])]
-    rows = docs.select(*names, *inputs)
+    # Inputs that stay are sent once; only those that make way for a new column are sent besides.
+    sent = [*names, *dict.fromkeys(c for c in (column, *also) if c not in names)]
+    inputs = [sent.index(c) for c in (column, *also)]
+    rows = docs.select(*sent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source = batch.column(len(names))
+            source = batch.column(inputs[0])
             for first, end, _, _ in text_slices(source):
                 columns = [c.slice(first, end - first) for c in batch.columns]
-                made = kernel(*columns[len(names) :])
+                made = kernel(*[columns[i] for i in inputs])
                 yield pa.RecordBatch.from_arrays([*columns[: len(names)], *made], names=[*names, *new.names])
 
     return rows.mapInArrow(run, T.StructType([*kept, *new.fields]))
