@@ -64,6 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same job made."""
+    where, fs = _hadoop_path(spark, path)
+    fs.delete(where, True)
+
+
 def _listing(spark: SparkSession, data_dir: str, tables: tuple[str, ...] | None) -> list[tuple[str, int, int]]:
     """(path, size, modification time) of the files of the tables, all by default, down to part files."""
     root, fs = _hadoop_path(spark, data_dir)
