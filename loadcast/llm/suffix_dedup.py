@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from loadcast.llm import blocks as B
 from loadcast.llm.repeated_passages import _answered
-from loadcast.llm.words import BYTE_VALUES, BYTES, U64, WORDS_AGAIN, text_slices
+from loadcast.llm.words import BYTE_VALUES, BYTES, U64, WORDS_AGAIN, mix, text_slices
 
 ANCHOR = 32
 # Sorting and marking need some dozens of bytes of memory for each byte of text, so tasks get less of it at a time.
@@ -62,7 +62,8 @@ class Stretches:
                 new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1] | (row[1:] != row[:-1])
                 first = np.flatnonzero(new)
                 count = np.add.reduceat(whole.astype(np.int64), first) if len(first) else first
-                parts.append((starts[first] + at, count, hashes[least[first].astype(np.int64)]))
+                # An anchor is a least hash, so the hash is hashed again to fall on all shards alike.
+                parts.append((starts[first] + at, count, mix(hashes[least[first].astype(np.int64)])))
             self.data.append(data)
             self.offsets.append(offsets[1:] + at)
             at += len(data)
