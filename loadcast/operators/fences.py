@@ -2,8 +2,7 @@
 
 A value is an outlier when it lies strictly below ``p25 - 1.5 * IQR`` or strictly above
 ``p75 + 3 * IQR``. Nulls and values on a fence stay. Quartiles are exact and linearly
-interpolated (Spark's ``percentile``), or approximate (``percentile_approx``) for
-inputs too large for exact ones.
+interpolated, or approximate (``percentile_approx``) where an estimate will do.
 
 Two ways of applying them exist:
 
@@ -20,11 +19,12 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.curves import double_sql
+from loadcast.operators.quartiles import Bracket, bracket_of, count_cells, exact_quartiles, read_quartiles, sample_values, value_rows
 from loadcast.schema import (
     CURVE_FAMILIES,
     FENCED_WEATHER_COLUMNS,
@@ -32,6 +32,7 @@ from loadcast.schema import (
     UPPER_FENCE_FACTOR,
     fenced_column_names,
 )
+from loadcast.session import checkpoint_root
 
 APPROX_ACCURACY = 100_000
 
@@ -77,20 +78,15 @@ def fence_bounds(p25: float | None, p75: float | None) -> tuple[float | None, fl
     return p25 - LOWER_FENCE_FACTOR * iqr, p75 + UPPER_FENCE_FACTOR * iqr
 
 
-def _quartiles(value: Column, approx: bool) -> Column:
-    qs = F.array(F.lit(0.25), F.lit(0.75))
-    if approx:
-        return F.percentile_approx(value, qs, APPROX_ACCURACY)
-    return F.percentile(value, qs)
-
+def global_fences(rows: DataFrame, columns: list[str] | None = None) -> list[Fence]:
+    """Exact fences of every column from all rows at once, as small driver-side state."""
+    columns = columns or fenced_column_names()
+    found = exact_quartiles(rows, [column_sql(c) for c in columns])
+    return [Fence(c, i, q.non_null, q.p25, q.p75, *fence_bounds(q.p25, q.p75)) for i, (c, q) in enumerate(zip(columns, found, strict=True))]
 
-def fence_table(rows: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
-    """Fences of every column from all rows at once, as a distributed table.
 
-    The columns are unpivoted to ``(position, value)`` so each column's quartiles are
-    merged by its own reducer; map-side partial aggregation keeps the shuffle to one
-    quantile buffer per column and task.
-    """
+def approx_fence_table(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Fences of every column from approximate quartiles over all rows, in one pass of sketches of bounded size."""
     columns = columns or fenced_column_names()
     pairs = F.expr(
         "array("
@@ -98,11 +94,8 @@ def fence_table(rows: DataFrame, columns: list[str] | None = None, approx: bool
         + ")"
     )
     names = F.expr("array(" + ", ".join(f"'{c}'" for c in columns) + ")")
-    stats = (
-        rows.select(F.inline(pairs))
-        .groupBy("position")
-        .agg(F.count("value").alias("non_null"), _quartiles(F.col("value"), approx).alias("q"))
-    )
+    quartiles = F.percentile_approx("value", [0.25, 0.75], APPROX_ACCURACY)
+    stats = rows.select(F.inline(pairs)).groupBy("position").agg(F.count("value").alias("non_null"), quartiles.alias("q"))
     p25, p75 = F.col("q")[0], F.col("q")[1]
     iqr = p75 - p25
     return stats.select(
@@ -116,14 +109,6 @@ def fence_table(rows: DataFrame, columns: list[str] | None = None, approx: bool
     )
 
 
-def global_fences(rows: DataFrame, columns: list[str] | None = None, approx: bool = False) -> list[Fence]:
-    """One-pass fences as small driver-side state (100 rows of statistics)."""
-    table = fence_table(rows, columns, approx).orderBy("position").collect()
-    return [
-        Fence(r.column_name, r.position, r.non_null, r.p25, r.p75, r.lower, r.upper) for r in table
-    ]
-
-
 def inside_sql(value_sql: str, lower: float, upper: float) -> str:
     """Null, or within [lower, upper] fence values included."""
     return f"({value_sql} IS NULL OR {value_sql} BETWEEN {double_sql(lower)} AND {double_sql(upper)})"
@@ -147,90 +132,87 @@ def fence_filter(rows: DataFrame, fences: list[Fence]) -> DataFrame:
     return rows.where(fence_predicate(fences))
 
 
-_FITTED: dict[tuple, list[Fence]] = {}
-_TERMS_PER_SURVIVOR_COPY = 8
+Bounds = tuple[float | None, float | None]
 
 
-def input_signature(df: DataFrame) -> tuple | None:
-    """Plan hash plus size and modification time of every input file, or None if unknown.
+def _in_any_sql(stretches: list[list[tuple[float, float]]]) -> str:
+    """For each value of ``v``, whether it lies in one of its stretches: one short expression, however many columns."""
+    width = max((len(x) for x in stretches), default=0)
+    none = (float("inf"), float("-inf"))
+    edges = ", ".join(f"array({', '.join(double_sql(e) for pair in [*x, *[none] * (width - len(x))] for e in pair)})" for x in stretches)
+    inside = " OR ".join(f"(x >= e[{2 * i}] AND x <= e[{2 * i + 1}])" for i in range(width)) or "false"
+    return f"zip_with(slice(v, 1, {len(stretches)}), array({edges}), (x, e) -> {inside})"
 
-    Lets fitted fences be reused while the input is unchanged; a rewritten file gives a
-    new signature and a fresh fit.
-    """
-    try:
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        stats = []
-        for f in sorted(df.inputFiles()):
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            stats.append((f, st.getLen(), st.getModificationTime()))
-        return (df.semanticHash(), tuple(stats))
-    except Exception:
-        return None
-
-
-def sequential_fences(rows: DataFrame, columns: list[str] | None = None, approx: bool = False) -> list[Fence]:
+
+def _first_outside_sql(bounds: list[Bounds]) -> str:
+    """Number, from 1 on, of the first value of ``v`` that lies outside its fence; 0 if none does."""
+    kept = [[(-float("inf"), float("nan")) if b[0] is None else b] for b in bounds]  # nothing is greater than NaN
+    return f"CAST(array_position({_in_any_sql(kept)}, false) AS INT)"
+
+
+def _fences_of_sample(sample: np.ndarray, n: int) -> tuple[list[Bounds], list[Bracket]]:
+    """Sequential fences of a sample, and where the quartiles of all rows lie almost surely."""
+    bounds, brackets = [], []
+    for i in range(n):
+        column = sample[:, i] if len(sample) else np.zeros(0)
+        values = column[~np.isnan(column)]
+        lower, upper = fence_bounds(*np.quantile(values, [0.25, 0.75]).tolist()) if len(values) else (None, None)
+        bounds.append((lower, upper))
+        brackets.append(bracket_of(values))
+        if lower is not None:
+            sample = sample[~((column < lower) | (column > upper))]
+    return bounds, brackets
+
+
+NEAR = 0.02  # of the distance between both fences
+
+
+def _slack(first: list[Bounds], second: list[Bounds]) -> list[list[tuple[float, float]]]:
+    """For each column, stretches around its lower and upper fence that hold both guesses and some more."""
+    out = []
+    for one, two in zip(first, second, strict=True):
+        ends = [(min(a, b), max(a, b)) for a, b in zip(one, two, strict=True)] if None not in (*one, *two) else []
+        out.append([(a - 2 * (b - a) - NEAR * (two[1] - two[0]), b + 2 * (b - a) + NEAR * (two[1] - two[0])) for a, b in ends])
+    return out
+
+
+def sequential_fences(rows: DataFrame, columns: list[str] | None = None) -> list[Fence]:
     """Fences column by column, each fitted on the survivors of the columns before it.
 
-    The 100 fitted values depend on each other, so this runs one small aggregate per
-    column over a cached, column-pruned copy of the input. Each aggregate also
-    yields the column's minimum and maximum: when those already lie inside the new
-    fence, no row leaves and the predicate does not grow. Adaptive re-planning is
-    paused for these one-row aggregates (it only adds latency to them) and restored
-    afterwards. Fits are remembered per input signature, so jobs sharing one input
-    fit once.
+    The fences are first guessed from a bounded sample. One pass over all rows gives the exact quartiles of all
+    columns at once, each over the rows that survive the guessed fences before it, and so a better guess. A second
+    pass sets aside the few rows near a fence. From then on only these can change sides, so each further guess
+    corrects the counts by them alone, until the fences no longer change. That is the sequential result: the first
+    column depends on no guess, and each further one only on those before it. Should a fence leave the stretch
+    around it, both passes are repeated from there.
     """
     columns = columns or fenced_column_names()
-    sig = input_signature(rows)
-    key = (sig, tuple(columns), approx) if sig is not None else None
-    if key is not None and key in _FITTED:
-        return [Fence.from_dict(f.to_dict()) for f in _FITTED[key]]
-    spark = rows.sparkSession
-    compact = rows.selectExpr(*[f"CAST({column_sql(c)} AS DOUBLE) AS c{i}" for i, c in enumerate(columns)])
-    compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [compact]
-    aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        fences: list[Fence] = []
-        terms: list[str] = []
-        for i, name in enumerate(columns):
-            if len(terms) >= _TERMS_PER_SURVIVOR_COPY:
-                # Keep each round's predicate short: re-cache the survivors so far.
-                survivors = compact.where(F.expr(" AND ".join(terms))).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(survivors)
-                compact, terms = survivors, []
-            pred = F.expr(" AND ".join(terms) if terms else "true")
-            v = F.col(f"c{i}")
-            r = (
-                compact.where(pred)
-                .agg(
-                    F.count(F.lit(1)).alias("rows_in"),
-                    F.count(v).alias("non_null"),
-                    _quartiles(v, approx).alias("q"),
-                    F.min(v).alias("lo"),
-                    F.max(v).alias("hi"),
-                )
-                .first()
+    checkpoint_root(rows.sparkSession)  # makes sure that a checkpoint folder is set
+    values = value_rows(rows, [column_sql(c) for c in columns])
+    bounds, brackets = _fences_of_sample(sample_values(values), len(columns))
+    while True:
+        start, near, counts = bounds, None, count_cells(values, brackets, _first_outside_sql(bounds)).checkpoint()
+        found = read_quartiles(counts, brackets)
+        while not any(q.bracket for q in found):
+            after = [fence_bounds(q.p25, q.p75) for q in found[:-1]]
+            if after == bounds:
+                return [
+                    Fence(c, i, q.non_null, q.p25, q.p75, *b, rows_in=q.rows, rows_out=found[i + 1].rows)
+                    for i, (c, q, b) in enumerate(zip(columns, found, bounds, strict=False))
+                ]
+            if near is None:
+                slack = _slack(start, after)
+                near = values.where(f"array_contains({_in_any_sql(slack)}, true)").checkpoint()
+            bounds = after
+            held = all(
+                b == s or (ends and all(lo <= x <= hi for x, (lo, hi) in zip(b, ends, strict=True)))
+                for b, s, ends in zip(bounds, start, slack, strict=True)
             )
-            q = r.q or [None, None]
-            lower, upper = fence_bounds(q[0], q[1])
-            fence = Fence(name, i, r.non_null, q[0], q[1], lower, upper, rows_in=r.rows_in)
-            if lower is not None and (r.lo < lower or r.hi > upper):
-                terms.append(inside_sql(f"c{i}", lower, upper))
-            if fences:
-                fences[-1].rows_out = r.rows_in
-            fences.append(fence)
-        fences[-1].rows_out = compact.where(F.expr(" AND ".join(terms) if terms else "true")).count()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
-        for df in reversed(cached):
-            df.unpersist()
-    if key is not None:
-        _FITTED[key] = [Fence.from_dict(f.to_dict()) for f in fences]
-    return fences
+            if not held:
+                break
+            changes = count_cells(near, brackets, _first_outside_sql(bounds), before_sql=_first_outside_sql(start))
+            found = read_quartiles(counts.unionByName(changes).groupBy("position", "region", "value").agg(F.sum("n").alias("n")), brackets)
+        brackets = [q.bracket or b for q, b in zip(found, brackets, strict=False)]
 
 
 def fences_frame(spark, fences: list[Fence], with_counts: bool = False) -> DataFrame:

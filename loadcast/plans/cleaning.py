@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from loadcast.operators import timeline as tl
 from loadcast.operators.cleaning import clean_noise as clean_rows
 from loadcast.operators.fences import (
-    Fence,
+    approx_fence_table,
     column_sql,
-    fence_bounds,
     fence_filter,
-    fence_table,
     fences_frame,
-    inside_sql,
+    global_fences,
     sequential_fences as fit_sequential,
 )
 from loadcast.plans.prepare import fit_state, prepare_rows, vocabulary_levels
@@ -26,12 +24,12 @@ from loadcast.sources.meter_days import TRAINING_TABLE, meter_days, read_raw, ta
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact one-pass fences of the 100 cleaned columns over all valid rows."""
-    return fence_table(meter_days(spark, data_dir))
+    return fences_frame(spark, global_fences(meter_days(spark, data_dir)))
 
 
 def approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass fences from approximate quartiles, for inputs too large for exact ones."""
-    return fence_table(meter_days(spark, data_dir), approx=True)
+    return approx_fence_table(meter_days(spark, data_dir))
 
 
 def sequential_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,22 +48,14 @@ def clean_noise(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_filter_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows whose every fenced value is null or inside the global one-pass fences."""
     rows = meter_days(spark, data_dir)
-    fences = [
-        Fence(r.column_name, r.position, r.non_null, r.p25, r.p75, r.lower, r.upper)
-        for r in fence_table(rows).collect()
-    ]
-    return fence_filter(rows, fences)
+    return fence_filter(rows, global_fences(rows))
 
 
 def iqr_filter_column(spark: SparkSession, data_dir: str, column: str = "humidity") -> DataFrame:
     """Rows whose value of one fenced column is null or within that column's fences."""
     rows = meter_days(spark, data_dir)
-    value = column_sql(column)
-    r = rows.agg(F.expr(f"percentile({value}, array(0.25, 0.75)) AS q")).first()
-    q = r.q or [None, None]
-    lower, upper = fence_bounds(q[0], q[1])
-    kept = rows if lower is None else rows.where(inside_sql(value, lower, upper))
-    return kept.selectExpr("mp_id", "day", f"{value} AS value")
+    kept = fence_filter(rows, global_fences(rows, [column]))
+    return kept.selectExpr("mp_id", "day", f"{column_sql(column)} AS value")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,20 @@ WIDE_TABLE_SETTINGS = {
 }
 
 
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    for key, (default, value) in WIDE_TABLE_SETTINGS.items():
+# Rows go to Python workers 10,000 at a time by default; with whole documents in them, each such batch takes tens of
+# megabytes several times over, outside the heap of an executor.
+LONG_ROW_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000")}
+
+
+def _tune(spark: SparkSession, settings: dict[str, tuple[str, str]]) -> None:
+    for key, (default, value) in settings.items():
         if spark.conf.get(key, default) == default:
             spark.conf.set(key, value)
+
+
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    _tune(spark, WIDE_TABLE_SETTINGS)
+
+
+def tune_for_long_rows(spark: SparkSession) -> None:
+    _tune(spark, LONG_ROW_SETTINGS)
