@@ -88,6 +88,30 @@ def z_score_columns(state: ZScore, columns=WEATHER_COLUMNS) -> dict[str, Column]
     return out
 
 
+# ---------------------------------------------------------------- either scaling, by name
+
+Scaler = MinMax | ZScore
+SCALERS = {"max-min": MinMax, "z-score": ZScore}
+
+
+def fit_scaler(rows: DataFrame, mode: str = "max-min", columns=WEATHER_COLUMNS) -> Scaler:
+    """What scaling by ``mode`` needs to know of the rows; an unknown mode or a constant column is an error."""
+    if mode == "max-min":
+        return fit_min_max(rows, columns, fail_on_constant=True)
+    if mode == "z-score":
+        state = fit_z_score(rows, columns)
+        for c in columns:
+            if state.std[c] == 0:
+                raise ConstantColumnError(f"weather column {c!r} is constant ({state.mean[c]}); it has no deviation to scale by")
+        return state
+    raise ValueError(f"unknown scaling mode {mode!r}; known are {', '.join(SCALERS)}")
+
+
+def scaled_columns(state: Scaler, columns=WEATHER_COLUMNS) -> dict[str, Column]:
+    """The columns as ``state`` scales them."""
+    return min_max_columns(state, columns) if isinstance(state, MinMax) else z_score_columns(state, columns)
+
+
 # ---------------------------------------------------------------- principal components
 
 

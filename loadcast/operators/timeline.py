@@ -10,7 +10,7 @@ Rows are then repaired from the timeline of calendar days (never neighbouring ro
 
     dload[h] = own value, else timeline(d-1, h)
     load[h]  = own value, else timeline(d, h)
-    tload[h] = timeline(d+1, h)            (the next-day labels)
+    tload[h] = timeline(d+1, h)            (the next-day labels; other distances can be asked for)
 
 Plan shape: the re-dating is a narrow ``inline`` (no union), the timeline is one hash
 aggregate with map-side combining keyed by (meter, day), the day-before/day/day-after
@@ -22,13 +22,15 @@ skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.curves import any_null_sql, count_known, empty_curve, fill_curve, unpack_curve
 from loadcast.schema import CURVE_FAMILIES, HOURS, LAG_DAYS, PRIORITY, PRIORITY_SOURCE
 
-NEIGHBOUR_ROLES = {"prev": 1, "cur": 0, "next": -1}
+# Days from the timeline's day to the row that it helps: the day before fills ``dload``, the day itself ``load``.
+NEIGHBOUR_ROLES = {"prev": 1, "cur": 0}
+NEXT_DAY = {"tload": 1}  # label column -> days ahead
 
 
 def readings(rows: DataFrame, families=CURVE_FAMILIES) -> DataFrame:
@@ -98,11 +100,13 @@ def timeline_table(timeline: DataFrame, prefix: str = "load", hours: int = HOURS
     )
 
 
-def neighbour_curves(timeline: DataFrame, hours: int = HOURS) -> DataFrame:
-    """Per meter and day, the timeline curves of the day before, the day and the day after.
+def neighbour_curves(timeline: DataFrame, hours: int = HOURS, ahead: dict[str, int] | None = None) -> DataFrame:
+    """Per meter and day, the timeline curves of the day before (``prev``), the day (``cur``) and days ahead.
 
-    Calendar offsets, not row order: a missing day gives a null curve.
+    ``ahead`` gives a column and its distance in days for each of the latter; ``next``, the day after, by default. All
+    come from one aggregate. Calendar offsets, not row order: a missing day gives a null curve.
     """
+    roles = NEIGHBOUR_ROLES | {name: -days for name, days in (ahead or {"next": 1}).items()}
     structs = [
         F.struct(
             F.col("mp_id").alias("mp_id"),
@@ -110,20 +114,17 @@ def neighbour_curves(timeline: DataFrame, hours: int = HOURS) -> DataFrame:
             F.lit(role).alias("role"),
             F.col("curve").alias("curve"),
         )
-        for role, shift in NEIGHBOUR_ROLES.items()
+        for role, shift in roles.items()
     ]
     spread = timeline.select(F.inline(F.array(*structs)))
     aggs = [
-        F.expr(f"max(CASE WHEN role = '{role}' THEN curve[{h}] END) AS {role}{h}")
-        for role in NEIGHBOUR_ROLES
-        for h in range(hours)
+        F.expr(f"max(CASE WHEN role = '{role}' THEN curve[{h}] END) AS {role}_{h}") for role in roles for h in range(hours)
     ]
     # Whether a timeline day exists at all, to tell an all-null day from no day.
-    flags = [F.expr(f"max(role = '{role}') AS has_{role}") for role in NEIGHBOUR_ROLES]
+    flags = [F.expr(f"max(role = '{role}') AS has_{role}") for role in roles]
     agg = spread.groupBy("mp_id", "day").agg(*aggs, *flags)
     curves = [
-        f"CASE WHEN has_{role} THEN array({', '.join(f'{role}{h}' for h in range(hours))}) END AS {role}"
-        for role in NEIGHBOUR_ROLES
+        f"CASE WHEN has_{role} THEN array({', '.join(f'{role}_{h}' for h in range(hours))}) END AS {role}" for role in roles
     ]
     return agg.selectExpr("mp_id", "day", *curves)
 
@@ -133,25 +134,22 @@ def attach_neighbours(rows: DataFrame, neighbours: DataFrame) -> DataFrame:
     return rows.join(neighbours, on=["mp_id", "day"], how="left")
 
 
-def repair_columns(hours: int = HOURS) -> dict[str, Column]:
-    return {
-        "dload": fill_curve("dload", "prev", hours),
-        "load": fill_curve("load", "cur", hours),
-        "tload": F.coalesce(F.col("next"), empty_curve(hours)),
-    }
-
-
-def repair(rows: DataFrame, timeline: DataFrame | None = None, hours: int = HOURS) -> DataFrame:
-    """Rows with ``dload``/``load`` gaps filled from the timeline and ``tload`` labels attached.
+def repair(
+    rows: DataFrame, timeline: DataFrame | None = None, hours: int = HOURS, labels: dict[str, int] = NEXT_DAY
+) -> DataFrame:
+    """Rows with ``dload``/``load`` gaps filled from the timeline and labels attached.
 
-    The input columns pass through; ``mload`` and ``wload`` are dropped. The timeline is
-    built from ``rows`` unless given.
+    ``labels`` names the label columns and how many days ahead each one lies. The input columns pass through;
+    ``mload`` and ``wload`` are dropped. The timeline is built from ``rows`` unless given.
     """
     if timeline is None:
         timeline = daily_timeline(rows, hours)
-    joined = attach_neighbours(rows, neighbour_curves(timeline, hours))
-    keep = [c for c in rows.columns if c not in ("mload", "wload", "tload")]
-    return joined.withColumns(repair_columns(hours)).select(*keep, "tload")
+    ahead = {f"ahead_{name}": days for name, days in labels.items()}
+    joined = attach_neighbours(rows, neighbour_curves(timeline, hours, ahead))
+    made = {"dload": fill_curve("dload", "prev", hours), "load": fill_curve("load", "cur", hours)}
+    made |= {name: F.coalesce(F.col(f"ahead_{name}"), empty_curve(hours)) for name in labels}
+    keep = [c for c in rows.columns if c not in ("mload", "wload", *labels)]
+    return joined.withColumns(made).select(*keep, *labels)
 
 
 def complete_rows(df: DataFrame, curve_columns: list[str], scalar_columns: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Models live below the job folder of the input, one directory per family and target
 hour, next to the preparation state they were trained with. Scoring jobs load them;
-when no saved bank exists they train one first.
+families without saved models are trained first.
 """
 
 from __future__ import annotations
@@ -65,17 +65,39 @@ def _train_rmse(train: DataFrame, family: str, models: dict) -> dict[int, float]
     return {r.hour: r.rmse for r in rows}
 
 
+def _mark_family(spark: SparkSession, root: str, family: str, complete: bool) -> None:
+    """Note beside a family's models whether all of them belong together."""
+    spark.createDataFrame([(complete,)], "complete boolean").coalesce(1).write.mode("overwrite").json(f"{root}/{family}_status")
+
+
+def family_is_saved(spark: SparkSession, root: str, family: str) -> bool:
+    """Whether the last job that saved models of the family came to its end."""
+    path = f"{root}/{family}_status"
+    return path_exists(spark, f"{path}/_SUCCESS") and spark.read.schema("complete boolean").json(path).first()["complete"]
+
+
+def save_bank(spark: SparkSession, models: dict, root: str, state: PreparationState) -> None:
+    """Save the models of one or more families with their preparation state.
+
+    A family counts as saved only once its last model and the state are written, so a job that breaks off never
+    leaves a mixture of old and new models in use.
+    """
+    for family in models:
+        _mark_family(spark, root, family, complete=False)
+    for family, fam_models in models.items():
+        mdl.save_family(fam_models, root, family)
+    state.save(spark, f"{root}/preparation_state")
+    for family in models:
+        _mark_family(spark, root, family, complete=True)
+
+
 def train_family_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     """Fit and save the 24 models of one family; per hour: training rows, own RMSE, seconds."""
-    prepared = prepared_training(spark, data_dir)
-    train = _train_frame(prepared)
+    train = _train_frame(prepared_training(spark, data_dir))
     try:
         n = train.count()
         models, seconds, _ = mdl.fit_family(train, family, threads=FIT_THREADS)
-        root = models_root(spark, data_dir)
-        _LOADED.pop(root, None)
-        mdl.save_family(models, root, family)
-        training_state(spark, data_dir).save(spark, f"{root}/preparation_state")
+        save_bank(spark, {family: models}, models_root(spark, data_dir), training_state(spark, data_dir))
         rmse = _train_rmse(train, family, models)
     finally:
         train.unpersist()
@@ -111,13 +133,6 @@ def train_bank(prepared: DataFrame, threads: int = FIT_THREADS) -> tuple[dict, d
     return models, seconds, n
 
 
-def save_bank(spark: SparkSession, models: dict, root: str, state: PreparationState) -> None:
-    """Save a bank with its preparation state."""
-    for family, fam_models in models.items():
-        mdl.save_family(fam_models, root, family)
-    state.save(spark, f"{root}/preparation_state")
-
-
 def load_bank(root: str) -> dict:
     """The saved bank below ``root``, read from storage."""
     return {family: mdl.load_family(root, family) for family in mdl.FAMILIES}
@@ -137,12 +152,20 @@ def train_hourly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def saved_family(spark: SparkSession, data_dir: str, family: str) -> dict[int, object]:
+    """The family's saved 24 models, trained and saved first when absent."""
+    root = models_root(spark, data_dir)
+    if not family_is_saved(spark, root, family):
+        train_family_job(spark, data_dir, family)
+    return mdl.load_family(root, family)
+
+
 def saved_bank(spark: SparkSession, data_dir: str) -> dict:
-    """The saved 72 models, trained and saved first when absent."""
+    """The saved 72 models; families that no job has saved yet are trained first."""
     root = models_root(spark, data_dir)
-    if not path_exists(spark, f"{root}/training_report/_SUCCESS"):  # written after the last model
+    if not any(family_is_saved(spark, root, f) for f in mdl.FAMILIES):
         train_hourly_models(spark, data_dir)
-    return load_bank(root)
+    return {f: saved_family(spark, data_dir, f) for f in mdl.FAMILIES}
 
 
 def score_bank(rows: DataFrame, bank: dict) -> DataFrame:
@@ -179,7 +202,7 @@ def _per_hour_rows(scored: DataFrame, family: str) -> DataFrame:
 
 def score_family_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     rows = prepared_holdout(spark, data_dir)
-    models = saved_bank(spark, data_dir)[family]
+    models = saved_family(spark, data_dir, family)
     return _per_hour_rows(_family_scores(rows, family, models), family)
 
 
@@ -399,13 +422,6 @@ def backtest_by_date(spark: SparkSession, data_dir: str, cutoff: str = "2021-09-
     )
 
 
-def training_report(spark: SparkSession, data_dir: str) -> dict:
-    """The last training-time report as a dict (family -> seconds)."""
-    rows = spark.read.json(f"{models_root(spark, data_dir)}/training_report").collect()
-    return {r.family: r.seconds for r in rows}
-
-
-
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autoregressive next-day forecast per meter and hour, scored like the other families.
 

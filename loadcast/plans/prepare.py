@@ -10,7 +10,7 @@ hold-out export (or the live feed) is prepared with exactly the training feature
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,15 @@ from loadcast.operators import timeline as tl
 from loadcast.operators.cleaning import drop_all_zero
 from loadcast.operators.features import (
     Components,
+    SCALERS,
     Levels,
-    MinMax,
+    Scaler,
     component_columns,
     fit_components,
-    fit_min_max,
+    fit_scaler,
     indicator_array,
     levels_from_table,
-    min_max_columns,
+    scaled_columns,
 )
 from loadcast.operators.fences import Fence, fence_filter, sequential_fences
 from loadcast.schema import WEATHER_COLUMNS
@@ -57,7 +58,7 @@ PREPARED_COLUMNS = [
 @dataclass
 class PreparationState:
     fences: list[Fence]
-    ranges: MinMax
+    scaler: Scaler
     components: Components
     levels: Levels
 
@@ -65,7 +66,8 @@ class PreparationState:
         return json.dumps(
             {
                 "fences": [f.to_dict() for f in self.fences],
-                "ranges": {"lower": self.ranges.lower, "upper": self.ranges.upper},
+                "scaling": next(mode for mode, kind in SCALERS.items() if isinstance(self.scaler, kind)),
+                "scaler": asdict(self.scaler),
                 "components": {
                     "columns": self.components.columns,
                     "means": self.components.means,
@@ -82,7 +84,7 @@ class PreparationState:
         d = json.loads(text)
         return PreparationState(
             fences=[Fence.from_dict(f) for f in d["fences"]],
-            ranges=MinMax(d["ranges"]["lower"], d["ranges"]["upper"]),
+            scaler=SCALERS[d["scaling"]](**d["scaler"]),
             components=Components(**d["components"]),
             levels=Levels([tuple(e) for e in d["levels"]]),
         )
@@ -96,35 +98,40 @@ class PreparationState:
         return PreparationState.from_json(spark.read.text(path).first()[0])
 
 
-def fit_state(rows: DataFrame, levels: Levels) -> tuple[PreparationState, DataFrame]:
-    """Fit fences, ranges and components on typed rows; also return the cleaned rows."""
+def fit_state(rows: DataFrame, levels: Levels, scaling: str = "max-min") -> tuple[PreparationState, DataFrame]:
+    """Fit fences, weather scaling and components on typed rows; also return the cleaned rows."""
     fences = sequential_fences(rows)
     cleaned = drop_all_zero(fence_filter(rows, fences))
-    ranges = fit_min_max(cleaned, fail_on_constant=True)
-    scaled = cleaned.withColumns(min_max_columns(ranges))
-    components = fit_components(scaled)
-    return PreparationState(fences, ranges, components, levels), cleaned
+    return fit_scaling(cleaned, fences, levels, scaling), cleaned
+
+
+def fit_scaling(cleaned: DataFrame, fences: list[Fence], levels: Levels, scaling: str) -> PreparationState:
+    """The state of cleaned rows whose fences are known."""
+    scaler = fit_scaler(cleaned, scaling)
+    return PreparationState(fences, scaler, fit_components(cleaned.withColumns(scaled_columns(scaler))), levels)
 
 
 def featurise(cleaned: DataFrame, state: PreparationState) -> DataFrame:
     """Scaled weather, component scores and indicators on cleaned rows (categories dropped)."""
-    scaled = cleaned.withColumns(min_max_columns(state.ranges))
+    scaled = cleaned.withColumns(scaled_columns(state.scaler))
     scored = scaled.withColumns(component_columns(state.components))
     encoded = scored.withColumn("indicators", indicator_array(state.levels))
     return encoded.drop("area_no", "holiday", "electro_type")
 
 
-def prepare_rows(rows: DataFrame, state: PreparationState, require_labels: bool = True) -> DataFrame:
+def prepare_rows(
+    rows: DataFrame, state: PreparationState, require_labels: bool = True, labels: dict[str, int] = tl.NEXT_DAY
+) -> DataFrame:
     """Clean with the state's fences, featurise, repair and label; complete rows only.
 
-    With ``require_labels=False`` a row is kept when its only nulls are labels, which
-    lets the latest day of each meter be forecast.
+    ``labels`` names the label columns and how many days ahead they lie. With ``require_labels=False`` a row is
+    kept when its only nulls are labels, which lets the latest day of each meter be forecast.
     """
     cleaned = drop_all_zero(fence_filter(rows, state.fences))
     features = featurise(cleaned, state).dropDuplicates()
-    repaired = tl.repair(features).select(*PREPARED_COLUMNS)
+    repaired = tl.repair(features, labels=labels).select(*PREPARED_COLUMNS[:-1], *labels)
     scalars = ["mp_id", "day", *WEATHER_COLUMNS, "pca_1", "pca_2", "pca_3"]
-    curves = ["dload", "load", "indicators"] + (["tload"] if require_labels else [])
+    curves = ["dload", "load", "indicators"] + (list(labels) if require_labels else [])
     return tl.complete_rows(repaired, curves, scalars).dropDuplicates()
 
 
@@ -154,7 +161,7 @@ def fit_training_state(spark: SparkSession, data_dir: str) -> PreparationState:
 def training_state(spark: SparkSession, data_dir: str, refit: bool = False) -> PreparationState:
     """The saved training state, fitted and saved first when absent."""
     path = state_path(spark, data_dir)
-    if not refit and path_exists(spark, path):
+    if not refit and path_exists(spark, f"{path}/_SUCCESS"):  # written last
         return PreparationState.load(spark, path)
     return fit_training_state(spark, data_dir)
 
