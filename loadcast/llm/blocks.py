@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcast.llm.words import U64
-from loadcast.session import checkpoint_root
+from loadcast.session import checkpoint_root, remove_folder, tune_for_long_rows
 
 BLOCK_BYTES = 8 << 20
 MESSAGES = "shard bigint, block bigint, message binary"
@@ -53,19 +53,31 @@ def _unpacked(blob: bytes) -> pa.Table:
 def _pack_rows(docs: DataFrame, size: int) -> DataFrame:
     """``docs`` as rows of ``block`` and ``rows``; a block has at most ``size`` bytes, or a single row."""
 
+    def packed(number: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        (rows,) = pa.Table.from_batches(held).combine_chunks().to_batches()
+        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([_packed(rows)], pa.binary())], ["block", "rows"])
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at = 0
+        while at < len(batch):
+            n = len(batch) - at
+            while n > 1 and (bytes_now := batch.slice(at, n).nbytes) > size:
+                n = max(1, min(n - 1, n * size // bytes_now))
+            yield batch.slice(at, n)
+            at += n
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, held = TaskContext.get().partitionId() << 32, []
         for batch in batches:
-            at = 0
-            while at < len(batch):
-                n = len(batch) - at
-                while n > 1 and (bytes_now := batch.slice(at, n).nbytes) > size:
-                    n = max(1, min(n - 1, n * size // bytes_now))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int64()), pa.array([_packed(batch.slice(at, n))], pa.binary())], ["block", "rows"]
-                )
-                number, at = number + 1, at + n
-
+            for piece in pieces(batch):
+                if held and sum(x.nbytes for x in held) + piece.nbytes > size:
+                    yield packed(number, held)
+                    number, held = number + 1, []
+                held.append(piece)
+        if held:
+            yield packed(number, held)
+
+    tune_for_long_rows(docs.sparkSession)
     return docs.mapInArrow(run, "block bigint, rows binary")
 
 
@@ -83,17 +95,19 @@ def make_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
 def stored_blocks(docs: DataFrame, size: int = BLOCK_BYTES) -> Iterator[DataFrame]:
     """``docs`` in blocks, for several jobs: a bucketed table below the checkpoint folder.
 
-    Its buckets meet the answers without a shuffle of the texts. The table has a name in the catalog only
-    within the ``with`` statement, so results must be written or checkpointed in there.
+    Its buckets meet the answers without a shuffle of the texts. The table exists only within the ``with``
+    statement, so results must be written or checkpointed in there.
     """
     spark = docs.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
-    writer = _pack_rows(docs, size).write.option("path", f"{checkpoint_root(spark)}/{name}")
+    folder = f"{checkpoint_root(spark)}/{name}"
+    writer = _pack_rows(docs, size).write.option("path", folder)
     writer.bucketBy(_partitions(spark), "block").saveAsTable(name)
     try:
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
+        remove_folder(spark, folder)  # dropping a table with a path of its own leaves its files
 
 
 def pick_texts(blocks: DataFrame, ids: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,8 +150,8 @@ def _add_run(runs: list[list[int]], a: int, b: int) -> None:
     runs.append([a, b])
 
 
-def _kernel(held, with_text: bool):
-    """What map_text runs: word count, hit words as (start, end) pairs, items, and the text without them."""
+def _kernel(held, cut: bool):
+    """What map_text runs: word count, hit words as (start, end) pairs, items, and, if asked, the text without them."""
 
     def run(texts: pa.Array, spans_before: pa.Array | None = None, items_before: pa.Array | None = None) -> list:
         index: BenchmarkIndex = held.value
@@ -174,11 +175,15 @@ def _kernel(held, with_text: bool):
                         _add_run(runs, a, b)
                 spans.append([{"start": a - int(first[doc]), "end": b - int(first[doc])} for a, b in runs])
                 items.append(sorted(names))
-                if with_text:
+                if cut:
                     cuts = [int(offsets[doc]), *[int(x) for a, b in runs for x in (starts[a], ends[b - 1])], int(offsets[doc + 1])]
-                    clean.append(b"".join(data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
+                    left = b"".join(data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2], strict=True)) if runs else None
+                    clean.append(left)
         made = [pa.array(np.concatenate(counts), pa.int64()), pa.array(spans, SPANS), pa.array(items, pa.list_(pa.string()))]
-        return made + ([pa.array(clean, pa.binary()).cast(pa.string())] if with_text else [])
+        if not cut:
+            return made
+        touched = pa.array([c is not None for c in clean])
+        return [*made, pc.if_else(touched, pa.array(clean, pa.binary()).cast(pa.string()), texts) if any(c is not None for c in clean) else texts]
 
     return run
 
@@ -186,8 +191,10 @@ def _kernel(held, with_text: bool):
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, with_text: bool = False) -> DataFrame:
-    """``docs`` with ``n_words``, ``hit_spans`` (word positions, end exclusive), ``hit_items`` and, if asked, ``clean_text``.
+def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
+    """``docs`` with ``n_words``, ``hit_spans`` (word positions, end exclusive) and ``hit_items``.
+
+    With ``cut``, the hit words, and what lies between them, are taken out of ``text``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are digits, lower-cased letters and all characters
     beyond ASCII. Null and empty texts have no words and no hits; so has everything if the benchmark is
@@ -204,11 +211,11 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, wit
         # Each pass holds a bounded part of the items and adds to what the passes before it found.
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         held = spark.sparkContext.broadcast(BenchmarkIndex([(r.item_id, r.text) for r in part], window))
-        last = with_text and k == passes - 1
+        last = cut and k == passes - 1
         docs = map_text(
             docs,
             _kernel(held, last),
-            added + (", clean_text string" if last else ""),
+            added + (", text string" if last else ""),
             also=("hit_spans", "hit_items") if k else (),
         )
     return docs
@@ -220,11 +227,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
     Every passage of ``window`` or more benchmark words is cut from the text; a document of whose words
     more than the share ``max_coverage`` are hit is left out. Columns stay as they are.
     """
-    matched = match_benchmark(docs.select(F.struct("*").alias("_row"), "text"), benchmark, window, with_text=True)
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    # The other columns travel in one, so that none clashes with a new one; the text goes to the worker and back once.
+    matched = match_benchmark(docs.select(F.struct(*others).alias("_row"), "text"), benchmark, window, cut=True)
     hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     kept = matched.where(hit <= max_coverage * F.col("n_words"))
-    text = F.when(F.size("hit_spans") > 0, F.col("clean_text")).otherwise(F.col("text"))
-    return kept.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    return kept.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from loadcast.session import tune_for_long_rows
+
 U64 = np.uint64
 SLICE_BYTES = 4 << 20
 STEP_BYTES = 1 << 20
@@ -173,7 +175,9 @@ def map_text(
                 columns = [c.slice(first, end - first) for c in batch.columns]
                 made = kernel(*[columns[i] for i in inputs])
                 yield pa.RecordBatch.from_arrays([*columns[: len(names)], *made], names=[*names, *new.names])
+        pa.default_memory_pool().release_unused()  # the worker process lives on for other tasks
 
+    tune_for_long_rows(docs.sparkSession)
     return rows.mapInArrow(run, T.StructType([*kept, *new.fields]))
 
 
