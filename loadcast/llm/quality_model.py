@@ -233,7 +233,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995
 
     ``labels`` has ``doc_id`` and ``quality``; all documents of quality 1 are the trusted text. The threshold of a
     language is ``slack`` times the ``quantile`` of its trusted documents' perplexities, or of all trusted documents
-    where it has fewer than 50. Null is a language of its own. Documents without a perplexity are accepted; so is
+    where it has none. Null is a language of its own. Documents without a perplexity are accepted; so is
     everything if no document is trusted.
     """
     good = labels.where("quality = 1").select("doc_id")
@@ -246,8 +246,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995
     steps = sample.groupBy("lang", F.round(F.log("perplexity"), 3).alias("log_p")).agg(F.count("*").alias("n")).checkpoint()
     level = F.exp(F.percentile("log_p", quantile, F.col("n")))
     overall = steps.agg(level.alias("p")).first()["p"]
-    by_lang = steps.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n"), level.alias("p"))
-    limit = F.coalesce(F.when(F.col("n") >= 50, F.col("p")), F.lit(overall).cast("double")) * slack
+    by_lang = steps.groupBy(F.col("lang").alias("of_lang")).agg(level.alias("p"))
+    limit = F.coalesce("p", F.lit(overall).cast("double")) * slack
     return (
         scored.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .select("doc_id", "lang", "perplexity", limit.alias("threshold"))
