@@ -19,7 +19,7 @@ from loadcast.functions.dates import (
     padded_text,
     parse_day,
 )
-from loadcast.operators.fences import fence_table
+from loadcast.operators.fences import fences_frame, global_fences
 from loadcast.schema import (
     RELAY_MP_ID,
     CATEGORY_COLUMNS,
@@ -27,7 +27,7 @@ from loadcast.schema import (
     HOURS,
     WEATHER_COLUMNS,
 )
-from loadcast.session import work_path
+from loadcast.session import path_exists, work_path
 from loadcast.sources.meter_days import (
     HOLDOUT_TABLE,
     LEVELS_TABLE,
@@ -54,6 +54,12 @@ def ingest_export(spark: SparkSession, data_dir: str, table: str = TRAINING_TABL
     return _split_and_write(raw, work_path(spark, data_dir, "typed", table), work_path(spark, data_dir, "quarantine", table))
 
 
+def ingested_days(spark: SparkSession, data_dir: str, table: str = TRAINING_TABLE) -> DataFrame:
+    """The typed table of one export, ingested first when absent; a filter on ``day`` reads only those days' files."""
+    path = work_path(spark, data_dir, "typed", table)
+    return read_typed(spark, path) if path_exists(spark, f"{path}/_SUCCESS") else ingest_export(spark, data_dir, table)
+
+
 def _split_and_write(raw: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
     typed = type_rows(raw)
     write_typed(valid_rows(typed), valid_path)
@@ -239,7 +245,7 @@ def invalid_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    fences = fence_table(meter_days(spark, data_dir)).select("position", "lower", "upper")
+    fences = fences_frame(spark, global_fences(meter_days(spark, data_dir))).select("position", "lower", "upper")
     # One fence row per fenced column (100 rows): a bounded broadcast.
     joined = cells.join(F.broadcast(fences), "position", "left")
     v = F.col("value")

@@ -304,12 +304,12 @@ def score_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     result = spark.createDataFrame(
         parts, "family string, hour int, rmse double, mae double, rows long, seconds double"
     )
-    _write_report(spark, result, work_path(spark, data_dir, "evaluation_report"))
+    write_accuracy_report(result, work_path(spark, data_dir, "evaluation_report"))
     return result
 
 
-def _write_report(spark: SparkSession, hourly: DataFrame, path: str) -> None:
-    """Per family: avg_rmse, avg_mae, seconds and the 24 hourly rmse and mae, as JSON."""
+def write_accuracy_report(hourly: DataFrame, path: str) -> None:
+    """Per family: avg_rmse, avg_mae, seconds and the 24 hourly rmse and mae, as JSON; other families' entries stay."""
     report = hourly.groupBy("family").agg(
         F.avg("rmse").alias("avg_rmse"),
         F.avg("mae").alias("avg_mae"),
@@ -317,7 +317,8 @@ def _write_report(spark: SparkSession, hourly: DataFrame, path: str) -> None:
         F.expr("transform(array_sort(collect_list(struct(hour, rmse))), x -> x.rmse)").alias("rmse"),
         F.expr("transform(array_sort(collect_list(struct(hour, mae))), x -> x.mae)").alias("mae"),
     )
-    report.coalesce(1).write.mode("overwrite").json(path)
+    writer = report.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("family").json(path)
 
 
 def persistence_vs_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from loadcast.operators.features import (
     scaled_columns,
 )
 from loadcast.operators.fences import Fence, fence_filter, sequential_fences
+from loadcast.plans.ingest import ingested_days
 from loadcast.schema import WEATHER_COLUMNS
 from loadcast.session import path_exists, training_path, work_path, write_by_day
 from loadcast.sources.meter_days import (
@@ -221,13 +222,13 @@ def prepare_day_range(
 ) -> DataFrame:
     """Prepare only the hold-out days in [first_day, last_day] with the saved training state.
 
-    Only rows dated in [first_day - 1, last_day + 32] can affect those days, so the scan
-    reads just them (the day filter reaches the repair input; with a day-partitioned
-    source it prunes partitions). The written days replace their earlier partitions.
+    Only rows dated in [first_day - 1, last_day + 32] can affect those days. They are read from the ingested table,
+    which is partitioned by day, so the files of other days are never opened. The written days replace their
+    earlier partitions.
     """
     state = training_state(spark, data_dir)
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
-    rows = meter_days(spark, data_dir, HOLDOUT_TABLE).where(
+    rows = ingested_days(spark, data_dir, HOLDOUT_TABLE).where(
         (F.col("day") >= F.date_sub(lo, 1)) & (F.col("day") <= F.date_add(hi, 32))
     )
     prepared = prepare_rows(rows, state).where((F.col("day") >= lo) & (F.col("day") <= hi))
