@@ -17,15 +17,9 @@ MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS) -> list[tuple]:
-    """Keys with more than ``hot_rows`` rows; bounded by the row count divided by ``hot_rows``."""
-    found = (
-        big.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > hot_rows)
-        .select(*keys)
-        .limit(MAX_HOT_KEYS + 1)
-        .collect()
-    )
+    """Keys with more than ``hot_rows`` rows; there are at most the row count divided by ``hot_rows``."""
+    hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_rows).select(*keys)
+    found = hot.limit(MAX_HOT_KEYS + 1).collect()
     if len(found) > MAX_HOT_KEYS:
         raise ValueError(f"more than {MAX_HOT_KEYS} keys hold over {hot_rows} rows; raise hot_rows")
     return [tuple(r) for r in found]
@@ -43,14 +37,11 @@ def salted_lookup_join(
     hot = hot_keys(big, keys, hot_rows)
     if not hot:
         return big.join(lookup, keys, how)
-    is_hot = F.lit(False)
-    for key in hot:
-        cond = F.lit(True)
-        for k, v in zip(keys, key):
-            cond = cond & (F.col(k) == F.lit(v))
-        is_hot = is_hot | cond
+    found = big.sparkSession.createDataFrame(hot, big.select(*keys).schema)
+    marked = F.broadcast(found.withColumn("_hot", F.lit(True)))  # at most MAX_HOT_KEYS rows
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = big.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.withColumn("_salt", F.explode(salts))
+    salt = F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_big = big.join(marked, keys, "left").withColumn("_salt", salt).drop("_hot")
+    salted_lookup = lookup.join(marked, keys, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
     return salted_big.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
