@@ -1,9 +1,10 @@
-"""Hourly model banks: one MLlib regressor per next-day hour in each of three families.
+"""Hourly model banks: one regressor per next-day hour in each of three families.
 
 Every model reads the same 74-value feature vector and predicts one label column
-``tload<h>``. The 24 fits of a family are independent distributed jobs; a small
-driver-side thread pool submits them concurrently so that small fits do not leave
-cores idle, while each fit itself stays a normal MLlib job over the cached table.
+``tload<h>``. The linear models of all hours come from one pass over the rows. The 24
+fits of a tree family are independent distributed jobs; a small driver-side thread pool
+submits them concurrently so that small fits do not leave cores idle, while each fit
+itself stays a normal MLlib job over the cached table.
 """
 
 from __future__ import annotations
@@ -15,20 +16,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.operators.least_squares import fit_least_squares, load_models, save_models
 from loadcast.schema import HOURS, LABEL_FAMILY
 
 FAMILIES = ("linear", "forest", "boosted")
 PREDICTION_PREFIX = {"linear": "lr_", "forest": "rf_p_", "boosted": "gbt_p_"}
-MODEL_CLASSES = {
-    "linear": LinearRegressionModel,
+TREE_CLASSES = {
     "forest": RandomForestRegressionModel,
     "boosted": GBTRegressionModel,
 }
@@ -46,11 +45,8 @@ def prediction_column(family: str, hour: int) -> str:
 
 
 def estimator(family: str, hour: int):
-    """The regressor of one family for one target hour."""
+    """The regressor of one tree family for one target hour."""
     common = dict(featuresCol="features", labelCol=label_column(hour), predictionCol=prediction_column(family, hour))
-    if family == "linear":
-        # Least squares with intercept and no regularisation.
-        return LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, **common)
     if family == "forest":
         return RandomForestRegressor(
             numTrees=20,
@@ -85,50 +81,51 @@ def model_frame(prepared: DataFrame, hours: int = HOURS) -> DataFrame:
     )
 
 
-def fit_family(
-    train: DataFrame, family: str, hours=range(HOURS), threads: int = 4
-) -> tuple[dict[int, object], dict[int, float], float]:
-    """Fit one model per hour; returns models, per-hour seconds and the family's wall seconds."""
-    hours = list(hours)
-    seconds: dict[int, float] = {}
+def fit_hours(train: DataFrame, family: str, hours: list[int]) -> dict[int, object]:
+    """The family's models of the given hours."""
+    if family == "linear":
+        fitted = fit_least_squares(train, {label_column(h): prediction_column(family, h) for h in hours})
+        return {h: fitted[label_column(h)] for h in hours}
+    return {h: estimator(family, h).fit(train) for h in hours}
+
 
-    def fit(h):
-        t = time.perf_counter()
-        m = estimator(family, h).fit(train)
-        seconds[h] = time.perf_counter() - t
-        return h, m
+def fit_timed(train: DataFrame, families, hours, threads: int) -> list[tuple[str, dict[int, object], float, float]]:
+    """(family, models by hour, start, end) of each fit; linear models share one, all others have their own.
+
+    All fits come from one pool, so short ones fill the gaps of long ones.
+    """
+    tasks = [(f, hs) for f in families for hs in ([list(hours)] if f == "linear" else [[h] for h in hours])]
+
+    def fit(task):
+        start = time.perf_counter()
+        models = fit_hours(train, *task)
+        return task[0], models, start, time.perf_counter()
 
-    start = time.perf_counter()
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        models = dict(pool.map(fit, hours))
-    return models, seconds, time.perf_counter() - start
+        return list(pool.map(fit, tasks))
+
+
+def fit_family(
+    train: DataFrame, family: str, hours=range(HOURS), threads: int = 4
+) -> tuple[dict[int, object], dict[int, float], float]:
+    """Fit one model per hour; returns models, seconds of the fit that each hour comes from, and the wall seconds."""
+    fits = fit_timed(train, [family], hours, threads)
+    models = {h: m for _, fitted, _, _ in fits for h, m in fitted.items()}
+    seconds = {h: end - start for _, fitted, start, end in fits for h in fitted}
+    return models, seconds, max(f[3] for f in fits) - min(f[2] for f in fits)
 
 
 def fit_bank(
     train: DataFrame, families=FAMILIES, hours=range(HOURS), threads: int = 16
 ) -> tuple[dict[str, dict[int, object]], dict[str, float]]:
-    """Fit every (family, hour) model from one pool, so short fits fill the gaps of long ones.
+    """Fit every (family, hour) model.
 
     Returns the models and, per family, the wall time from its first fit's start to its
     last fit's end.
     """
-    tasks = [(f, h) for f in families for h in hours]
-    spans: dict[str, list[float]] = {}
-
-    def fit(task):
-        f, h = task
-        t0 = time.perf_counter()
-        m = estimator(f, h).fit(train)
-        t1 = time.perf_counter()
-        return f, h, m, t0, t1
-
-    models: dict[str, dict[int, object]] = {f: {} for f in families}
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        for f, h, m, t0, t1 in pool.map(fit, tasks):
-            models[f][h] = m
-            lo, hi = spans.get(f, [t0, t1])
-            spans[f] = [min(lo, t0), max(hi, t1)]
-    return models, {f: hi - lo for f, (lo, hi) in spans.items()}
+    fits = fit_timed(train, families, hours, threads)
+    models = {f: {h: m for g, fitted, _, _ in fits if g == f for h, m in fitted.items()} for f in families}
+    return models, {f: max(x[3] for x in fits if x[0] == f) - min(x[2] for x in fits if x[0] == f) for f in families}
 
 
 def model_path(root: str, family: str, hour: int) -> str:
@@ -139,14 +136,20 @@ IO_THREADS = 8
 
 
 def save_family(models: dict[int, object], root: str, family: str, threads: int = IO_THREADS) -> None:
-    """Save each model under <root>/<family>/tload<h>, overwriting; saves run concurrently."""
+    """Save each model under its family and hour, overwriting; saves of trees run concurrently."""
+    if family == "linear":
+        save_models(SparkSession.active(), models, f"{root.rstrip('/')}/{family}")
+        return
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         list(pool.map(lambda hm: hm[1].write().overwrite().save(model_path(root, family, hm[0])), models.items()))
 
 
 def load_family(root: str, family: str, hours=range(HOURS), session=None, threads: int = IO_THREADS) -> dict[int, object]:
     """Load a family's saved models (concurrently), optionally through a given Spark session."""
-    cls = MODEL_CLASSES[family]
+    if family == "linear":
+        saved = load_models(session or SparkSession.active(), f"{root.rstrip('/')}/{family}")
+        return {h: saved[h] for h in hours}
+    cls = TREE_CLASSES[family]
 
     def load(h):
         reader = cls.read() if session is None else cls.read().session(session)

@@ -16,6 +16,7 @@ from loadcast.operators.features import (
     min_max_columns,
     z_score_columns,
 )
+from loadcast.operators.models import FEATURES_SQL
 from loadcast.plans.ingest import vocabulary
 from loadcast.plans.prepare import prepared_training, vocabulary_levels
 from loadcast.schema import CATEGORY_COLUMNS, WEATHER_COLUMNS
@@ -97,15 +98,10 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_array_sql() -> str:
-    """The 74 model inputs in order: indicators, three component scores, dload, load."""
-    return "concat(transform(indicators, x -> CAST(x AS DOUBLE)), array(pca_1, pca_2, pca_3), dload, load)"
-
-
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prepared training row's 74 features and 24 labels as arrays."""
     prepared = prepared_training(spark, data_dir)
-    features = F.expr(feature_array_sql())
+    features = F.expr(FEATURES_SQL)
     checked = F.when(F.exists(features, lambda x: x.isNull()), F.raise_error(F.lit("null model feature"))).otherwise(
         features
     )
