@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from loadcast.schema import HOURS
 
 
-def hourly_metrics(scored: DataFrame, pairs: dict[str, tuple[str, str]], hours: int = HOURS) -> DataFrame:
-    """Per family and hour: rows, rmse, mae.
+def hourly_metrics(scored: DataFrame, pairs: dict[str, tuple[str, str]], hours: int = HOURS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per family and hour, and value of the columns ``by``: rows, rmse, mae.
 
     ``pairs`` maps a family name to (label array column, prediction array column).
     """
@@ -24,9 +24,9 @@ def hourly_metrics(scored: DataFrame, pairs: dict[str, tuple[str, str]], hours:
         for fam, (lab, pred) in pairs.items()
         for h in range(hours)
     )
-    cells = scored.select(F.inline(F.expr(f"array({structs})")))
+    cells = scored.select(*by, F.inline(F.expr(f"array({structs})")))
     err = F.col("prediction") - F.col("label")
-    return cells.groupBy("family", F.col("hour").cast("int").alias("hour")).agg(
+    return cells.groupBy(*by, "family", F.col("hour").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),

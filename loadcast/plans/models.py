@@ -169,12 +169,16 @@ def saved_bank(spark: SparkSession, data_dir: str) -> dict:
 
 
 def score_bank(rows: DataFrame, bank: dict) -> DataFrame:
-    """Rows with the feature vector and the three prediction arrays appended."""
-    scored = mdl.model_frame(rows)
+    """Rows with the three prediction arrays appended."""
+    return score_frame(mdl.model_frame(rows), bank, rows.columns)
+
+
+def score_frame(frame: DataFrame, bank: dict, columns: list[str]) -> DataFrame:
+    """The given columns of rows that have a feature vector, and the three prediction arrays."""
     for family in mdl.FAMILIES:
-        scored = mdl.score(scored, bank[family])
-    return scored.select(
-        *rows.columns, *[mdl.prediction_array(f).alias(PREDICTION_ARRAYS[f]) for f in mdl.FAMILIES]
+        frame = mdl.score(frame, bank[family])
+    return frame.select(
+        *columns, *[mdl.prediction_array(f).alias(PREDICTION_ARRAYS[f]) for f in mdl.FAMILIES]
     )
 
 

@@ -116,3 +116,16 @@ def test_accuracy_by_scaling(spark, data, trained, quick_models):
 def test_area_forecast_reads_the_saved_models(spark, data, trained, monkeypatch):
     monkeypatch.setattr(mdl, "estimator", None)
     assert outlook.area_forecast(spark, data).count() > 0
+
+
+def test_feature_group_value(spark, data, trained, monkeypatch):
+    monkeypatch.setattr(mdl, "estimator", None)
+    got = outlook.feature_group_value(spark, data).collect()
+    sizes = {"area_no": 8, "holiday": 3, "electro_type": 12, "weather": 3, "dload": 24, "load": 24}
+    assert len(got) == 18 and all(r.features == sizes[r.feature_group] for r in got)
+    errors = models.score_and_evaluate(spark, data).groupBy("family").avg("rmse").collect()
+    full = {r.family: r["avg(rmse)"] for r in errors}
+    rows = prepare.prepared_holdout(spark, data).count()
+    assert all(r.full_rmse == pytest.approx(full[r.family]) and r.rows == rows for r in got)
+    assert all(r.added_rmse == r.withheld_rmse - r.full_rmse for r in got)
+    assert all(r.added_rmse > 0 for r in got if r.feature_group == "load")  # today's load tells most about tomorrow's
