@@ -6,27 +6,30 @@ the rows adds up these sums for all labels together, so that 24 hourly models co
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
+from pyspark import SparkContext
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Directions in which the scaled features vary less than this share of the most varied one count as constant.
 FLAT = 1e-11
 
 
-class LinearModel:
-    """``intercept`` plus the product of ``coefficients`` and the vector column ``features``."""
-
-    def __init__(self, column: str, intercept: float, coefficients: list[float]):
-        self.column, self.intercept, self.coefficients = column, intercept, coefficients
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the prediction as a further column."""
-        terms = F.zip_with(vector_to_array("features"), F.lit(self.coefficients), lambda x, c: x * c)
-        return rows.withColumn(self.column, F.aggregate(terms, F.lit(self.intercept), lambda total, x: total + x))
+def linear_model(column: str, intercept: float, coefficients: np.ndarray) -> LinearRegressionModel:
+    """MLlib's model with the given numbers, which predicts ``column`` from ``features`` and is saved like any other."""
+    vector = _py2java(SparkContext._active_spark_context, Vectors.dense(coefficients))
+    name = f"linear_{uuid.uuid4().hex[:12]}"
+    made = JavaWrapper._new_java_obj("org.apache.spark.ml.regression.LinearRegressionModel", name, vector, float(intercept))
+    return LinearRegressionModel(made).setPredictionCol(column)
 
 
 def sums_of_products(rows: DataFrame, labels: list[str]) -> np.ndarray:
@@ -56,24 +59,11 @@ def solve(sums: np.ndarray, n_labels: int) -> tuple[np.ndarray, np.ndarray]:
     return means[k:] - coefficients @ means[:k], coefficients
 
 
-def fit_least_squares(rows: DataFrame, columns: dict[str, str]) -> dict[str, LinearModel]:
+def fit_least_squares(rows: DataFrame, columns: dict[str, str]) -> dict[str, LinearRegressionModel]:
     """A model per label column, in one pass; ``columns`` maps labels to names of predictions."""
     sums = sums_of_products(rows, list(columns))
     intercepts, coefficients = solve(sums, len(columns))
     return {
-        label: LinearModel(name, float(a), b.tolist())
+        label: linear_model(name, a, b)
         for (label, name), a, b in zip(columns.items(), intercepts, coefficients, strict=True)
     }
-
-
-def save_models(spark: SparkSession, models: dict[int, LinearModel], path: str) -> None:
-    """One small file per hour; hours that are not among ``models`` keep theirs."""
-    rows = [(h, m.column, m.intercept, m.coefficients) for h, m in models.items()]
-    table = spark.createDataFrame(rows, "hour int, column string, intercept double, coefficients array<double>")
-    writer = table.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("hour").parquet(path)
-
-
-def load_models(spark: SparkSession, path: str) -> dict[int, LinearModel]:
-    """The saved models by hour."""
-    return {r.hour: LinearModel(r.column, r.intercept, r.coefficients) for r in spark.read.parquet(path).collect()}

@@ -16,18 +16,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
+    LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.operators.least_squares import fit_least_squares, load_models, save_models
+from loadcast.operators.least_squares import fit_least_squares
 from loadcast.schema import HOURS, LABEL_FAMILY
 
 FAMILIES = ("linear", "forest", "boosted")
 PREDICTION_PREFIX = {"linear": "lr_", "forest": "rf_p_", "boosted": "gbt_p_"}
-TREE_CLASSES = {
+MODEL_CLASSES = {
+    "linear": LinearRegressionModel,
     "forest": RandomForestRegressionModel,
     "boosted": GBTRegressionModel,
 }
@@ -136,20 +138,14 @@ IO_THREADS = 8
 
 
 def save_family(models: dict[int, object], root: str, family: str, threads: int = IO_THREADS) -> None:
-    """Save each model under its family and hour, overwriting; saves of trees run concurrently."""
-    if family == "linear":
-        save_models(SparkSession.active(), models, f"{root.rstrip('/')}/{family}")
-        return
+    """Save each model under <root>/<family>/tload<h>, overwriting; saves run concurrently."""
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         list(pool.map(lambda hm: hm[1].write().overwrite().save(model_path(root, family, hm[0])), models.items()))
 
 
 def load_family(root: str, family: str, hours=range(HOURS), session=None, threads: int = IO_THREADS) -> dict[int, object]:
     """Load a family's saved models (concurrently), optionally through a given Spark session."""
-    if family == "linear":
-        saved = load_models(session or SparkSession.active(), f"{root.rstrip('/')}/{family}")
-        return {h: saved[h] for h in hours}
-    cls = TREE_CLASSES[family]
+    cls = MODEL_CLASSES[family]
 
     def load(h):
         reader = cls.read() if session is None else cls.read().session(session)

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from loadcast.operators import models as mdl
-from loadcast.operators.least_squares import fit_least_squares, load_models, save_models
+from loadcast.operators.least_squares import fit_least_squares
 from loadcast.plans import prepare
 
 
@@ -26,7 +26,7 @@ def test_known_coefficients_come_back(spark):
     rows, names = frame(spark, x, x @ truth.T + [4.0, -1.0])
     fitted = fit_least_squares(rows, names)
     for k, a in enumerate([4.0, -1.0]):
-        assert fitted[f"y{k}"].coefficients == pytest.approx(truth[k], rel=1e-6, abs=1e-6)
+        assert fitted[f"y{k}"].coefficients.toArray() == pytest.approx(truth[k], rel=1e-6, abs=1e-6)
         assert fitted[f"y{k}"].intercept == pytest.approx(a, abs=1e-4)
 
 
@@ -37,7 +37,7 @@ def test_dependent_and_constant_features(spark):
     y = (kind @ [1.0, 5.0, 9.0] + x[:, 5] * 2)[:, None]
     rows, names = frame(spark, x, y)
     model = fit_least_squares(rows, names)["y0"]
-    assert model.coefficients[3:5] == [0, 0]
+    assert model.coefficients[3] == model.coefficients[4] == 0
     assert model.transform(rows).where("abs(p_y0 - y0) > 1e-8").count() == 0
     with pytest.raises(ValueError):
         fit_least_squares(rows.where("false"), names)
@@ -51,10 +51,8 @@ def test_single_row_predicts_itself(spark):
 def test_hourly_models_equal_separate_fits(spark, data_root, tmp_path):
     train = mdl.model_frame(prepare.prepared_training(spark, os.path.join(data_root, "sf0.001"))).cache()
     models, _, _ = mdl.fit_family(train, "linear")
-    save_models(spark, models, str(tmp_path / "linear"))
-    save_models(spark, {3: models[3]}, str(tmp_path / "linear"))
-    loaded = load_models(spark, str(tmp_path / "linear"))
-    assert {h: vars(m) for h, m in loaded.items()} == {h: vars(m) for h, m in models.items()}
+    mdl.save_family({h: models[h] for h in (0, 17)}, str(tmp_path), "linear")
+    loaded = mdl.load_family(str(tmp_path), "linear", hours=(0, 17))
     for hour in (0, 17):
         own = LinearRegression(labelCol=mdl.label_column(hour), predictionCol="own", solver="normal", tol=1e-12, maxIter=1000).fit(train)
         gap = F.abs(F.col("own") - F.col(mdl.prediction_column("linear", hour)))
