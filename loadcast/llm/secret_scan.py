@@ -21,11 +21,12 @@ from loadcast.llm.words import map_text
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
-# What an assigned value has beyond the characters of ASSIGN: all up to its closing quote, or else up to a separator.
-REST_OF_VALUE = {
-    '"': re.compile(r'(?:\\.|[^"\\\n])*(?=")'),
-    "'": re.compile(r"(?:\\.|[^'\\\n])*(?=')"),
-    "": re.compile(r"""[^\s"'`<>()\[\]{},;&|\\]*"""),
+# The next piece of an assigned value beyond the characters of ASSIGN: up to its closing quote or white space, or else
+# up to a separator.
+NEXT_PIECE = {
+    '"': re.compile(r'[^\S\n]*(?:\\.|[^"\\\s])+(?=[^"\n]*")'),
+    "'": re.compile(r"[^\S\n]*(?:\\.|[^'\\\s])+(?=[^'\n]*')"),
+    "": re.compile(r"""[^\s"'`<>()\[\]{},;&|\\]+"""),
 }
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -40,6 +41,9 @@ SENSITIVE = (
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@%^-]{16,}")
 MIN_CANDIDATE = 16
+# Paths and compound names consist of words and numbers between these.
+JOINTS = re.compile(r"[/_=-]+")
+MIN_MIXED = 8
 
 # Keys are often wrapped into lines of one length (64 or more); the last line can be too short for a candidate.
 MIN_WRAPPED = 60
@@ -81,10 +85,23 @@ class Novelty:
         return (self.size(around + text[start:end]) - self.size(around)) / (end - start)
 
 
-def end_of_value(text: str, start: int, end: int) -> int:
-    """Where the assigned value at ``start`` really ends, if its pattern stopped at ``end``."""
+def is_mixed(string: str, size: int = 1) -> bool:
+    """Whether some part of at least ``size`` characters has both letters and digits."""
+    parts = (p for p in JOINTS.split(string) if len(p) >= size)
+    return any(any(c.isdigit() for c in p) and any(c.isalpha() for c in p) for p in parts)
+
+
+def end_of_value(text: str, start: int, end: int, novelty: Novelty, min_novelty: float) -> int:
+    """Where the assigned value at ``start`` really ends, if its pattern stopped at ``end``.
+
+    It goes on as long as its pieces are novel; beyond white space they must mix letters and digits, as words don't.
+    """
     quote = text[start - 1] if text[start - 1] in "\"'" else ""
-    return (REST_OF_VALUE[quote].match(text, end) or REST_OF_VALUE[""].match(text, end)).end()
+    piece = NEXT_PIECE[quote].match(text, end) or NEXT_PIECE[""].match(text, end)
+    while piece and (not piece[0][0].isspace() or is_mixed(piece[0])) and novelty(text, end, piece.end()) >= min_novelty:
+        end = piece.end()
+        piece = NEXT_PIECE[quote].match(text, end) if quote else None
+    return end
 
 
 def strings_to_judge(text: str, near: int) -> list[tuple[int, int, bool]]:
@@ -107,9 +124,9 @@ def strings_to_judge(text: str, near: int) -> list[tuple[int, int, bool]]:
 def novel_spans(
     text: str, novelty: Novelty, min_novelty: float, near: int, known: list[tuple[int, int]]
 ) -> list[tuple[int, int]]:
-    """Strings that are random enough, near a sensitive word or right beside another credential.
+    """Strings that are novel enough, near a sensitive word or right beside another credential.
 
-    Those wholly inside the spans ``known`` are left out.
+    They must mix letters and digits, but for further lines of a wrapped key. Those wholly inside the spans ``known`` are left out.
     """
     covered: list[tuple[int, int]] = []
     for a, b in sorted(known):
@@ -121,16 +138,14 @@ def novel_spans(
     todo = [(i, False) for i, s in enumerate(strings) if s[2]]
     tried, taken, out = set(), set(), []
     while todo:
-        i, sure = todo.pop()
-        if i in taken or (i in tried and not sure):
+        i, wrapped = todo.pop()
+        if i in taken or (i, wrapped) in tried:
             continue
-        tried.add(i)
+        tried.add((i, wrapped))
         start, end, _ = strings[i]
         k = bisect_right(begins, start) - 1
         if k < 0 or end > covered[k][1]:
-            string = text[start:end]
-            mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-            if not sure and not (mixed and novelty(text, start, end) >= min_novelty):
+            if not (wrapped or is_mixed(text[start:end], MIN_MIXED)) or novelty(text, start, end) < min_novelty:
                 continue
             out.append((start, end))
         taken.add(i)
@@ -139,7 +154,7 @@ def novel_spans(
                 other = strings[k]
                 if BETWEEN_LINES.fullmatch(text, min(end, other[1]), max(start, other[0])):
                     todo.append((k, other[1] - other[0] == end - start >= MIN_WRAPPED))
-        if end - start >= MIN_WRAPPED and (last := LAST_LINE.match(text, end)):
+        if end - start >= MIN_WRAPPED and (last := LAST_LINE.match(text, end)) and novelty(text, *last.span(1)) >= min_novelty:
             out.append(last.span(1))
     return out
 
@@ -153,7 +168,7 @@ def find_spans(text: str, novelty: Novelty, min_novelty: float = 0.7, near: int
     if "AKIA" in text:
         found += [(*m.span(), 1, m.start()) for m in ACCESS.finditer(text)]
     found += [(*m.span(), 2, m.start()) for m in HEX.finditer(text)]
-    found += [(value, end, 3, value) for _, b, k, value in found if k == 0 and (end := end_of_value(text, value, b)) > b]
+    found += [(value, end, 3, value) for _, b, k, value in found if k == 0 and (end := end_of_value(text, value, b, novelty, min_novelty)) > b]
     if any(word in lower for word in SENSITIVE):
         found += [(a, b, 3, a) for a, b in novel_spans(text, novelty, min_novelty, near, [x[:2] for x in found])]
     return sorted(found, key=lambda x: (x[0], x[2]))
