@@ -14,6 +14,7 @@ from loadcast.functions.dates import month_start
 from loadcast.operators import timeline as tl
 from loadcast.operators.cleaning import repair_input
 from loadcast.operators.metrics import hourly_metrics
+from loadcast.operators.shapes import group_shapes, load_shapes
 from loadcast.plans.repair import repair_and_label
 from loadcast.schema import HOURS, WEATHER_COLUMNS
 from loadcast.sources.meter_days import meter_days
@@ -46,6 +47,11 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.daily_timeline(repair_input(meter_days(spark, data_dir)))
 
 
+def load_shape_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Meters in ``k`` groups by the shape of their day, to find kinds of customers that usage classes don't show."""
+    return group_shapes(load_shapes(_timeline(spark, data_dir)), k).select("mp_id", "group_no", "shape", "distance")
+
+
 def meter_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's hour of highest mean timeline load, that mean, its lowest hourly mean."""
     timeline = _timeline(spark, data_dir)
