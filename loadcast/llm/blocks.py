@@ -35,6 +35,19 @@ Ask = Callable[[pa.Table, dict[int, bytes], bytes], tuple[dict[int, bytes], byte
 Answer = Callable[[int, list[bytes]], list[bytes]]
 
 
+# Tables with more text than this get larger blocks and shards.
+EVEN_BYTES = 512 << 20
+
+
+def grown(size: int, total_bytes: int) -> int:
+    """The size of a block or shard for a table with ``total_bytes`` of text.
+
+    Every block writes to almost every shard. With both growing as the square root of the table, the number of messages
+    grows in proportion to the table instead of its square.
+    """
+    return int(size * max(1.0, total_bytes / EVEN_BYTES) ** 0.5)
+
+
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
 

@@ -199,8 +199,10 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 class SuffixDedup:
     def __init__(self, window: int, total_bytes: int):
         self.window = window
-        self.shards = 1 + total_bytes // SHARD_BYTES
-        self.most = SHARD_BYTES // (2 * window - ANCHOR)  # stretches of one anchor that fill a shard
+        shard_bytes = B.grown(SHARD_BYTES, total_bytes)
+        self.block_bytes = B.grown(BLOCK_BYTES, total_bytes)
+        self.shards = 1 + total_bytes // shard_bytes
+        self.most = shard_bytes // (2 * window - ANCHOR)  # stretches of one anchor that fill a shard
         self.bits = min(63, max(24, int(total_bytes // 16).bit_length() + 12))
 
     def _keys(self, found: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -329,7 +331,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     job = SuffixDedup(window, B.text_bytes(docs))
-    blocks = B.make_blocks(docs, BLOCK_BYTES)
+    blocks = B.make_blocks(docs, job.block_bytes)
     answers = B.ask_shards(blocks, None, job.ask_anchors, job.answer_anchors)
     answers = B.ask_shards(blocks, answers, job.ask_stretches, job.answer_first)
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
