@@ -49,7 +49,11 @@ def readings(rows: DataFrame, families=CURVE_FAMILIES) -> DataFrame:
 
 def rebase_lags(rows: DataFrame) -> DataFrame:
     """One row per non-null re-dated cell: (mp_id, reading_day, source, priority, hour, value)."""
-    r = readings(rows)
+    return reading_cells(readings(rows))
+
+
+def reading_cells(r: DataFrame) -> DataFrame:
+    """The non-null cells of re-dated curves."""
     sources = F.create_map(*[x for p, s in sorted(PRIORITY_SOURCE.items()) for x in (F.lit(p), F.lit(s))])
     cells = r.select(
         "mp_id",

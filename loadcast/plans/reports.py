@@ -185,7 +185,9 @@ def copy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     values is max(max_a - min_b, max_b - min_a). A key repeated many times thus costs
     no more than its distinct values.
     """
-    cells = tl.rebase_lags(repair_input(meter_days(spark, data_dir)))
+    # Whole curves are shuffled, not their cells: everything below is grouped within a meter's day.
+    curves = tl.readings(repair_input(meter_days(spark, data_dir))).repartition("mp_id", "reading_day")
+    cells = tl.reading_cells(curves)
     families = ("mload", "wload", "dload")
     side_counts = [F.sum(F.when(F.col("source") == s, 1).otherwise(0)).alias(f"n_{s}") for s in ("load",) + families]
     per_value = cells.groupBy("mp_id", "reading_day", "hour", "value").agg(*side_counts)
@@ -204,21 +206,25 @@ def copy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ],
     )
-    parts = []
+    totals = []
     for f in families:
         pairs = F.col("n_load") * F.col(f"n_{f}")
         diff = F.greatest(F.col("max_load") - F.col(f"min_{f}"), F.col(f"max_{f}") - F.col("min_load"))
-        parts.append(
-            per_cell.where(pairs > 0).agg(
-                F.lit(f).alias("family"),
-                F.sum(pairs).cast("long").alias("pairs"),
-                F.sum(pairs - F.col(f"eq_{f}")).cast("long").alias("differing"),
-                F.max(diff).alias("max_abs_diff"),
-            )
+        totals += [
+            F.sum(pairs).alias(f"pairs_{f}"),
+            F.sum(pairs - F.col(f"eq_{f}")).alias(f"differing_{f}"),
+            F.max(F.when(pairs > 0, diff)).alias(f"diff_{f}"),
+        ]
+    by_family = [
+        F.struct(
+            F.lit(f).alias("family"),
+            F.col(f"pairs_{f}").alias("pairs"),
+            F.col(f"differing_{f}").alias("differing"),
+            F.col(f"diff_{f}").alias("max_abs_diff"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for f in families
+    ]
+    out = per_cell.agg(*totals).select(F.inline(F.array(*by_family)))
     return out.select(
         "family",
         F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),

@@ -37,6 +37,13 @@ def test_copy_disagreement_equals_all_pairs(spark, data_root):
         assert approx(got[f].max_abs_diff, biggest)
 
 
+def test_copy_disagreement_reads_and_shuffles_whole_curves_once(spark, data_root):
+    found = reports.copy_disagreement(spark, os.path.join(data_root, "sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 2  # repeated rows, then the curves of each meter's day
+
+
 def test_duplicate_key_conflicts_equals_row_comparison(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     got = {(r.mp_id, r.day): r for r in ingest.duplicate_key_conflicts(spark, data_dir).collect()}
