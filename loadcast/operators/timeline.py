@@ -157,12 +157,25 @@ def repair(
 
 
 def complete_rows(df: DataFrame, curve_columns: list[str], scalar_columns: list[str]) -> DataFrame:
-    """Rows with no null in any listed column or curve element."""
+    """Rows with no null in any listed column or curve element.
+
+    The nulls are added up, as Spark would move single conditions to one side of the repair's join only. That side
+    would then differ from the timeline's, and the work before the join would be done for each.
+    """
     terms = [f"`{c}` IS NULL" for c in scalar_columns] + [any_null_sql(c) for c in curve_columns]
-    return df.where(F.expr(f"NOT ({' OR '.join(terms)})"))
+    return df.where(F.expr(f"{' + '.join(f'CAST({t} AS INT)' for t in terms)} = 0"))
+
+
+def keyed_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a meter and a day, the only ones that can be complete after repair or help others.
+
+    Spark asks the same of the timeline's side of the repair by itself. Where rows are prepared or deduplicated first, both
+    sides are then the same, and it does that work once.
+    """
+    return rows.where(F.col("mp_id").isNotNull() & F.col("day").isNotNull())
 
 
 def repaired_curves(rows: DataFrame) -> DataFrame:
     """(mp_id, day, dload, load, tload) for rows complete after repair, repeats removed."""
-    repaired = repair(rows).select("mp_id", "day", "dload", "load", "tload")
+    repaired = repair(keyed_rows(rows)).select("mp_id", "day", "dload", "load", "tload")
     return complete_rows(repaired, ["dload", "load", "tload"], ["mp_id", "day"]).dropDuplicates()

@@ -129,7 +129,7 @@ def prepare_rows(
     kept when its only nulls are labels, which lets the latest day of each meter be forecast.
     """
     cleaned = drop_all_zero(fence_filter(rows, state.fences))
-    features = featurise(cleaned, state).dropDuplicates()
+    features = tl.keyed_rows(featurise(cleaned, state)).dropDuplicates()
     repaired = tl.repair(features, labels=labels).select(*PREPARED_COLUMNS[:-1], *labels)
     scalars = ["mp_id", "day", *WEATHER_COLUMNS, "pca_1", "pca_2", "pca_3"]
     curves = ["dload", "load", "indicators"] + (list(labels) if require_labels else [])

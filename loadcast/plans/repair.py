@@ -59,7 +59,7 @@ LABELLED_COLUMNS = ["mp_id", "day", *CATEGORY_COLUMNS, *WEATHER_COLUMNS, "dload"
 
 def repair_and_label_rows(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows deduplicated, repaired, labelled and kept only when complete."""
-    rows = cleaned.dropDuplicates()
+    rows = tl.keyed_rows(cleaned).dropDuplicates()
     repaired = tl.repair(rows).select(*LABELLED_COLUMNS)
     scalars = ["mp_id", "day", *CATEGORY_COLUMNS, *WEATHER_COLUMNS]
     return tl.complete_rows(repaired, ["dload", "load", "tload"], scalars).dropDuplicates()

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from loadcast.operators import timeline as tl
-from loadcast.operators.cleaning import drop_all_zero
+from loadcast.operators.cleaning import drop_all_zero, repair_input
 from tests.helpers import approx, frame, typed_row
 
 N = None
@@ -76,3 +76,15 @@ def test_zero_rows(spark):
         typed_row(4, "2021-03-01", zero, zero, zero, [0.1] + [0.0] * 23),
     ])
     assert sorted(r.mp_id for r in drop_all_zero(rows).collect()) == [3, 4]
+
+
+def test_rows_and_their_timeline_come_from_one_scan(spark, scratch):
+    frame(spark, [typed_row(1, "2021-03-01"), typed_row(1, "2021-03-02")]).write.parquet(f"{scratch}/rows")
+    rows = repair_input(spark.read.parquet(f"{scratch}/rows"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows reused exchanges only after it ran
+    try:
+        plan = tl.repaired_curves(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1
