@@ -133,9 +133,16 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A column differs within a key when its minimum and maximum differ, or when it is
     null in some rows but not all. These are mergeable aggregates, so even a relay id
     with very many rows per day is combined map-side rather than gathered in a task.
+    They hold hundreds of values per key, so only keys that repeat get that far.
     """
-    rows = meter_days(spark, data_dir)
-    aggs = [F.expr("count(1) AS rows")]
+    return key_conflicts(meter_days(spark, data_dir))
+
+
+def key_conflicts(rows: DataFrame) -> DataFrame:
+    """The keys of typed rows that carry differing contents, see ``duplicate_key_conflicts``."""
+    repeated = rows.groupBy("mp_id", "day").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mp_id", "day")
+    distinct = rows.join(repeated, ["mp_id", "day"], "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    aggs = [F.expr("sum(copies) AS rows"), F.expr("count(1) AS distinct_rows")]
     differs = []
     for i, (_, expr) in enumerate(_value_cells_sql()):
         aggs += [
@@ -143,19 +150,10 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"max({expr}) AS mx{i}"),
             F.expr(f"count({expr}) AS nn{i}"),
         ]
-        differs.append(f"CASE WHEN mn{i} <> mx{i} OR (nn{i} > 0 AND nn{i} < rows) THEN 1 ELSE 0 END")
-    per_key = rows.groupBy("mp_id", "day").agg(*aggs)
-    conflicts = per_key.selectExpr("mp_id", "day", "rows", f"CAST({' + '.join(differs)} AS INT) AS differing_columns")
-    conflicts = conflicts.where("differing_columns > 0")
-    distinct = (
-        rows.join(conflicts.select("mp_id", "day"), ["mp_id", "day"], "left_semi")
-        .dropDuplicates()
-        .groupBy("mp_id", "day")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    return conflicts.join(distinct, ["mp_id", "day"]).select(
-        "mp_id", "day", "rows", "distinct_rows", "differing_columns"
-    )
+        differs.append(f"CASE WHEN mn{i} <> mx{i} OR (nn{i} > 0 AND nn{i} < distinct_rows) THEN 1 ELSE 0 END")
+    per_key = distinct.groupBy("mp_id", "day").agg(*aggs)
+    conflicts = per_key.selectExpr("mp_id", "day", "rows", "distinct_rows", f"CAST({' + '.join(differs)} AS INT) AS differing_columns")
+    return conflicts.where("differing_columns > 0")
 
 
 def busiest_meters(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
