@@ -75,12 +75,9 @@ def any_null(curve: str) -> Column:
     return F.expr(any_null_sql(curve))
 
 
-def all_zero_sql(curves: Iterable[str]) -> str:
-    cat = f"concat({', '.join(f'`{c}`' for c in curves)})"
-    return (
-        f"coalesce(size(array_compact({cat})) = size({cat}) "
-        f"AND array_min({cat}) = 0.0D AND array_max({cat}) = 0.0D, false)"
-    )
+def all_zero_sql(curves: Iterable[str], hours: int = HOURS) -> str:
+    """One comparison per cell: nearly every row is decided by its first, and no array is built."""
+    return f"coalesce({' AND '.join(f'`{c}`[{h}] = 0.0D' for c in curves for h in range(hours))}, false)"
 
 
 def all_zero(curves: Iterable[str]) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +108,16 @@ def fit_state(rows: DataFrame, levels: Levels, scaling: str = "max-min") -> tupl
 
 
 def fit_scaling(cleaned: DataFrame, fences: list[Fence], levels: Levels, scaling: str) -> PreparationState:
-    """The state of cleaned rows whose fences are known."""
-    scaler = fit_scaler(cleaned, scaling)
-    return PreparationState(fences, scaler, fit_components(cleaned.withColumns(scaled_columns(scaler))), levels)
+    """The state of cleaned rows whose fences are known.
+
+    Their weather is kept meanwhile, so that the wide rows are read and cleaned once for both fits.
+    """
+    weather = cleaned.select(*WEATHER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scaler = fit_scaler(weather, scaling)
+        return PreparationState(fences, scaler, fit_components(weather.withColumns(scaled_columns(scaler))), levels)
+    finally:
+        weather.unpersist()
 
 
 def featurise(cleaned: DataFrame, state: PreparationState) -> DataFrame:
