@@ -1,3 +1,3 @@
 """Distributed preparation, training and scoring of next-day hourly meter-load forecasts on Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -1,10 +1,9 @@
 """Hourly model banks: one regressor per next-day hour in each of three families.
 
 Every model reads the same 74-value feature vector and predicts one label column
-``tload<h>``. The linear models of all hours come from one pass over the rows. The 24
-fits of a tree family are independent distributed jobs; a small driver-side thread pool
-submits them concurrently so that small fits do not leave cores idle, while each fit
-itself stays a normal MLlib job over the cached table.
+``tload<h>``. The linear models of all hours come from one pass over the rows, and the
+trees of all hours grow together, one pass per level. Families are fitted side by side,
+so that small fits do not leave cores idle.
 """
 
 from __future__ import annotations
@@ -13,26 +12,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.least_squares import fit_least_squares
+from loadcast.operators.trees import TreeModel, TreeSettings, fit_trees, load_trees, predictions, save_trees
 from loadcast.schema import HOURS, LABEL_FAMILY
 
 FAMILIES = ("linear", "forest", "boosted")
 PREDICTION_PREFIX = {"linear": "lr_", "forest": "rf_p_", "boosted": "gbt_p_"}
-MODEL_CLASSES = {
-    "linear": LinearRegressionModel,
-    "forest": RandomForestRegressionModel,
-    "boosted": GBTRegressionModel,
-}
 SEED = 66
 
 FEATURES_SQL = "concat(transform(indicators, x -> CAST(x AS DOUBLE)), array(pca_1, pca_2, pca_3), dload, load)"
@@ -46,24 +35,12 @@ def prediction_column(family: str, hour: int) -> str:
     return f"{PREDICTION_PREFIX[family]}{LABEL_FAMILY}{hour}"
 
 
-def estimator(family: str, hour: int):
-    """The regressor of one tree family for one target hour."""
-    common = dict(featuresCol="features", labelCol=label_column(hour), predictionCol=prediction_column(family, hour))
+def estimator(family: str) -> TreeSettings:
+    """How the trees of a family are grown."""
     if family == "forest":
-        return RandomForestRegressor(
-            numTrees=20,
-            maxDepth=8,
-            maxBins=32,
-            bootstrap=True,
-            impurity="variance",
-            seed=SEED,
-            # Keeps each row's node id between levels instead of re-walking the trees;
-            # the trees are the same, deep forests train faster.
-            cacheNodeIds=True,
-            **common,
-        )
+        return TreeSettings(trees=20, depth=8, bins=32, seed=SEED)
     if family == "boosted":
-        return GBTRegressor(maxIter=10, maxDepth=5, stepSize=0.1, lossType="squared", seed=SEED, **common)
+        return TreeSettings(trees=10, depth=5, step=0.1, seed=SEED)
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -85,26 +62,21 @@ def model_frame(prepared: DataFrame, hours: int = HOURS) -> DataFrame:
 
 def fit_hours(train: DataFrame, family: str, hours: list[int]) -> dict[int, object]:
     """The family's models of the given hours."""
-    if family == "linear":
-        fitted = fit_least_squares(train, {label_column(h): prediction_column(family, h) for h in hours})
-        return {h: fitted[label_column(h)] for h in hours}
-    return {h: estimator(family, h).fit(train) for h in hours}
+    columns = {label_column(h): prediction_column(family, h) for h in hours}
+    fitted = fit_least_squares(train, columns) if family == "linear" else fit_trees(train, columns, estimator(family))
+    return {h: fitted[label_column(h)] for h in hours}
 
 
 def fit_timed(train: DataFrame, families, hours, threads: int) -> list[tuple[str, dict[int, object], float, float]]:
-    """(family, models by hour, start, end) of each fit; linear models share one, all others have their own.
+    """(family, models by hour, start, end) of each family's fit; all run at once, so short ones fill the gaps of long ones."""
 
-    All fits come from one pool, so short ones fill the gaps of long ones.
-    """
-    tasks = [(f, hs) for f in families for hs in ([list(hours)] if f == "linear" else [[h] for h in hours])]
-
-    def fit(task):
+    def fit(family):
         start = time.perf_counter()
-        models = fit_hours(train, *task)
-        return task[0], models, start, time.perf_counter()
+        models = fit_hours(train, family, list(hours))
+        return family, models, start, time.perf_counter()
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        return list(pool.map(fit, tasks))
+        return list(pool.map(fit, families))
 
 
 def fit_family(
@@ -138,17 +110,22 @@ IO_THREADS = 8
 
 
 def save_family(models: dict[int, object], root: str, family: str, threads: int = IO_THREADS) -> None:
-    """Save each model under <root>/<family>/tload<h>, overwriting; saves run concurrently."""
+    """Save each model below <root>/<family> and its hour, overwriting."""
+    if family != "linear":
+        save_trees(SparkSession.active(), models, f"{root.rstrip('/')}/{family}")
+        return
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
         list(pool.map(lambda hm: hm[1].write().overwrite().save(model_path(root, family, hm[0])), models.items()))
 
 
 def load_family(root: str, family: str, hours=range(HOURS), session=None, threads: int = IO_THREADS) -> dict[int, object]:
-    """Load a family's saved models (concurrently), optionally through a given Spark session."""
-    cls = MODEL_CLASSES[family]
+    """Load a family's saved models, optionally through a given Spark session."""
+    if family != "linear":
+        saved = load_trees(session or SparkSession.active(), f"{root.rstrip('/')}/{family}")
+        return {h: saved[h] for h in hours}
 
     def load(h):
-        reader = cls.read() if session is None else cls.read().session(session)
+        reader = LinearRegressionModel.read() if session is None else LinearRegressionModel.read().session(session)
         return h, reader.load(model_path(root, family, h))
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
@@ -156,10 +133,15 @@ def load_family(root: str, family: str, hours=range(HOURS), session=None, thread
 
 
 def score(df: DataFrame, models: dict[int, object]) -> DataFrame:
-    """Append each model's prediction column (one projection per model, all JVM-side)."""
+    """Append each model's prediction column; those of trees come from one step for all hours."""
+    trees = [models[h] for h in sorted(models) if isinstance(models[h], TreeModel)]
     out = df
+    if trees:
+        found = df.withColumn("tree_predictions", predictions(trees))
+        out = found.select(*df.columns, *[F.col("tree_predictions")[i].alias(m.column) for i, m in enumerate(trees)])
     for h in sorted(models):
-        out = models[h].transform(out)
+        if not isinstance(models[h], TreeModel):
+            out = models[h].transform(out)
     return out
 
 

@@ -42,7 +42,7 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
     return training_path(spark, data_dir, "models")
 
 
-# Target size of one training partition; MLlib runs one task per partition per pass,
+# Target size of one training partition; each pass over the rows runs one task per partition,
 # so small inputs are packed into few partitions and large ones spread over many.
 TRAIN_PARTITION_BYTES = 64 * 1024 * 1024
 TRAIN_ROW_BYTES = 1200
